@@ -411,3 +411,45 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Lateness of warehouse rows per feed and business month."""
     w = warehouse_of(spark, root)
     return audits.late_arrivals(w.fact_payments, w.fact_orders)
+
+
+# ------------------------------------------------------------------ stored tables
+
+def _scratch_layout(spark: SparkSession, purpose: str):
+    from churnlake.plans.tables import Layout
+    from churnlake.session import new_work_dir
+    return Layout(new_work_dir(spark, purpose))
+
+
+def table_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Create the staging, warehouse, report and training tables in a fresh location
+    and describe them; the landed tables are then staged into it."""
+    from churnlake.plans import refresh, tables
+    layout = _scratch_layout(spark, "layout")
+    created = tables.ensure_tables(spark, layout)
+    rows = created.collect()
+    refresh.stage_landing(spark, load_landing(spark, root), layout)
+    return spark.createDataFrame(rows, created.schema)
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of=AS_OF, snapshot_date=SNAPSHOT,
+                  churn_window_days: int = CHURN_WINDOW_DAYS, run_time=RUN_TIME) -> DataFrame:
+    """The scheduled run into a fresh stored layout; row counts of every written table."""
+    from churnlake.plans import refresh
+    layout = _scratch_layout(spark, "daily")
+    counts = refresh.daily_refresh(spark, load_landing(spark, root), layout, as_of, snapshot_date,
+                                   churn_window_days, run_time)
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+def stored_training_snapshot(spark: SparkSession, root: str, snapshot_date=SNAPSHOT,
+                             churn_window_days: int = CHURN_WINDOW_DAYS, run_time=RUN_TIME) -> DataFrame:
+    """Write one training snapshot partition into a fresh stored layout and read it back."""
+    from churnlake.plans import refresh, tables
+    layout = _scratch_layout(spark, "snapshot")
+    landing = load_landing(spark, root)
+    refresh.stage_landing(spark, landing, layout)
+    refresh.refresh_warehouse(spark, layout)
+    refresh.write_training_snapshot(spark, layout, snapshot_date, churn_window_days, run_time)
+    out = tables.read_stored(spark, layout, "ai_churn_training_data")
+    return out.where(F.col("snapshot_date") == F.lit(snapshot_date))
