@@ -77,13 +77,19 @@ def provider_segmentation(dim: DataFrame, fact_payments: DataFrame, fact_orders:
     Without payments or orders the sums, counts and array stay NULL.
     """
     pay = payment_totals(fact_payments, distinct_keys)
-    orders = order_totals(fact_orders, distinct_keys)
-    cur = latest_order(fact_orders).select(
-        "provider_id", F.col("subscription_cycle_months").alias("current_cycle_months"))
+    # Order totals and the current cycle come from one pass over the orders.
+    latest = F.max(F.struct(*LATEST_ORDER_KEYS, "subscription_cycle_months"))
+    orders = (fact_orders.groupBy("provider_id")
+              .agg(_count_key("order_id", distinct_keys).alias("orders_count"),
+                   F.min("order_date").alias("first_order_date"),
+                   F.max("order_date").alias("last_order_date"),
+                   F.array_sort(F.collect_set("subscription_cycle_months")).alias("distinct_cycle_types"),
+                   latest.alias("_latest"))
+              .withColumn("current_cycle_months", F.col("_latest.subscription_cycle_months"))
+              .drop("_latest"))
     joined = (dim.select("provider_id")
               .join(pay, "provider_id", "left")
-              .join(orders, "provider_id", "left")
-              .join(cur, "provider_id", "left"))
+              .join(orders, "provider_id", "left"))
     return joined.select(
         "provider_id",
         "revenue_total",
