@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 # Text forms accepted by validation.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # exactly yyyy-MM-dd
 AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional point and digits
-# Leading part of an amount that decides its rounding to cents (three fractional digits).
-_AMOUNT_HEAD = r"^(-?[0-9]+)(\.[0-9]{1,3})?"
 
 MONEY_LIMIT = 10 ** 16  # amounts at or above this do not fit decimal(18,2)
 
@@ -51,9 +49,12 @@ def parse_iso_date(text) -> Column:
 
 
 def _amount_head(text) -> Column:
+    """Integer part and at most three fractional digits of plain decimal text
+    (text that is not plain decimal is rejected by the caller)."""
     t = _col(text)
-    return F.concat(F.regexp_extract(t, _AMOUNT_HEAD, 1),
-                    F.regexp_extract(t, _AMOUNT_HEAD, 2))
+    fraction = F.substring(F.substring_index(t, ".", -1), 1, 3)
+    return F.when(F.instr(t, ".") > 0,
+                  F.concat(F.substring_index(t, ".", 1), F.lit("."), fraction)).otherwise(t)
 
 
 def to_money(text) -> Column:

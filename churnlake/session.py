@@ -26,6 +26,7 @@ JOB_CONF = {
     # Rows with too few or too many fields must be flagged even when a query reads few columns.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -49,7 +50,7 @@ def build_session(master: str | None = None, app_name: str = "churnlake",
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable job settings to an existing session."""
     for key, value in JOB_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
