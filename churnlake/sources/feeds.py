@@ -76,6 +76,7 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
           .option("columnNameOfCorruptRecord", "corrupt_record")
           .option("escape", '"')
           .option("enforceSchema", "true")
+          .option("recursiveFileLookup", "true")
           .csv(paths))
     path = F.col("_metadata.file_path")
     if landing_root:
