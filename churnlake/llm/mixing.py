@@ -16,7 +16,7 @@ from churnlake.llm.storage import stored
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
