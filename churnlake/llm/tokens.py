@@ -12,67 +12,45 @@ KEPT_WORD_CHARS = 64
 ENDINGS = ".,;:!?"
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Encodes texts with a tokenizer that never joins tokens across white space.
 
     The tokenizer must also ignore case and keep letters apart from punctuation. The ids of
     a text are then those of its words one after the other, so words seen before need no
-    second encoding. ``KEPT_WORDS`` bounds the memory of each worker; it does not change
-    any result.
+    second encoding. They are kept here; ``KEPT_WORDS`` bounds the memory of each worker and
+    does not change any result.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
+        self.normalise = self.tokenizer.normalizer.normalize_str
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = self.tokenizer.model.tokenize
+        # How the model writes the Latin letters beyond a-z.
+        self.letters = {code: self.split(chr(code))[0][0] for code in range(0xC0, 0x100) if chr(code).isalpha()}
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers; null counts as empty."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = set(words)
-        self._learn(new)
-        encoded = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > KEPT_WORD_CHARS:
-                del self.known[word]
-        return encoded
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words: those of letters apart from the punctuation after them.
-
-        Plain lower-case letters are what the tokenizer's model gets to see anyway.
-        """
-        stems, others = {}, set()
-        for word in words:
-            stem = word.rstrip(ENDINGS)
-            if stem.isalpha():
-                stems[word] = stem.lower() if stem.isascii() else stem
-                others.add(word[len(stem):])
-            else:
-                others.add(word)
-        found = {stem: array("I", [token.id for token in self.model.tokenize(stem)]).tobytes()
-                 for stem in set(stems.values()) if stem.isascii()}
-        found |= self._encode_letters([stem for stem in set(stems.values()) if not stem.isascii()])
-        others = [word for word in others if word not in self.known]
-        for word, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = array("I", encoding.ids).tobytes()
-        for word, stem in stems.items():
-            self.known[word] = found[stem] + self.known[word[len(word.rstrip(ENDINGS)):]]
-
-    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
-        """Encode words of letters in one call."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, owners = array("I", encoding.ids).tobytes(), encoding.word_ids
-        starts = [4 * k for k in range(len(owners)) if not k or owners[k] != owners[k - 1]]
-        if len(starts) == len(words):
-            return {word: ids[a:b] for word, a, b in zip(words, starts, [*starts[1:], len(ids)])}
-        # Lower-casing or composing can split a word of letters; then each goes by itself.
-        each = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: array("I", one.ids).tobytes() for word, one in zip(words, each)}
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(ENDINGS)
+        if stem.isalpha() and (stem.isascii() or "\xc0" <= max(stem) <= "\xff" and not {"\xaa", "\xb5", "\xba"} & {*stem}):
+            ids = array("I", [token.id for token in self.merge(stem.lower().translate(self.letters))]).tobytes()
+            if stem != word:
+                ids += self[word[len(stem):]]
+        elif "<|" in word:  # may hold a special token, which only the whole tokenizer knows
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            parts = self.split(self.normalise(word))
+            ids = array("I", [token.id for part, _ in parts for token in self.merge(part)]).tobytes()
+        if len(word) <= KEPT_WORD_CHARS:
+            self[word] = ids
+        return ids
 
 
 _LOADED: dict[str, WordTokenizer] = {}

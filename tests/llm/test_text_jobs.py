@@ -51,7 +51,8 @@ def test_search_beats_best_fit():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(st.characters(codec="utf-8"), max_size=60) | st.text(" \t\nAb'sΣéé<|>1.", max_size=60))
+@given(st.text(st.characters(codec="utf-8"), max_size=60) | st.text(" \t\nAb'sΣéé<|>1.", max_size=60)
+       | st.text(st.characters(max_codepoint=0x17F), max_size=30))
 def test_tokens_equal_those_of_the_whole_text(text):
     assert WORDS.ids(text) == np.array(whole_ids(text), "<u4").tobytes()
 
