@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted by validation.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # exactly yyyy-MM-dd
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional point and digits
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # exactly yyyy-MM-dd
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"  # optional minus, digits, optional point and digits
 
 MONEY_LIMIT = 10 ** 16  # amounts at or above this do not fit decimal(18,2)
 
@@ -135,6 +135,6 @@ def format_money(x) -> Column:
 
 def format_percent(ratio) -> Column:
     """One-decimal percentage text of a ratio: 0.380920822 -> '38.1%'."""
-    pct = F.round(_col(ratio) * F.lit(100), 1).cast("decimal(38,1)")
+    pct = (F.round(_col(ratio), 3) * F.lit(100)).cast("decimal(38,1)")
     return F.when(pct.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(pct.cast("string"), F.lit("%")))

@@ -440,16 +440,3 @@ def daily_refresh(spark: SparkSession, root: str, as_of=AS_OF, snapshot_date=SNA
     counts = refresh.daily_refresh(spark, load_landing(spark, root), layout, as_of, snapshot_date,
                                    churn_window_days, run_time)
     return spark.createDataFrame(counts.collect(), counts.schema)
-
-
-def stored_training_snapshot(spark: SparkSession, root: str, snapshot_date=SNAPSHOT,
-                             churn_window_days: int = CHURN_WINDOW_DAYS, run_time=RUN_TIME) -> DataFrame:
-    """Write one training snapshot partition into a fresh stored layout and read it back."""
-    from churnlake.plans import refresh, tables
-    layout = _scratch_layout(spark, "snapshot")
-    landing = load_landing(spark, root)
-    refresh.stage_landing(spark, landing, layout)
-    refresh.refresh_warehouse(spark, layout)
-    refresh.write_training_snapshot(spark, layout, snapshot_date, churn_window_days, run_time)
-    out = tables.read_stored(spark, layout, "ai_churn_training_data")
-    return out.where(F.col("snapshot_date") == F.lit(snapshot_date))

@@ -1,7 +1,7 @@
 """Approximate aggregates for interactive dashboards at scale.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles merge as partial
-aggregates, so both cost one pass and a tiny shuffle however large the input.
+Greenwald-Khanna quantiles merge as partial aggregates, so they cost one pass and a tiny
+shuffle however large the input.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from churnlake.operators.reports import monthly_provider_cycle, monthly_provider
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_cycle_month_providers(fact_payments: DataFrame, fact_orders: DataFrame,
-                                 rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying providers per cycle length and month (groups of the
-    cycle report), with exact payment counts. ``rsd`` is the HLL relative standard
-    deviation; 0.01 keeps every estimate well inside 5%."""
+def approx_cycle_month_providers(fact_payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Paying providers per cycle length and month (groups of the cycle report), with
+    payment counts. The inputs have one row per provider and month, so a plain count is
+    exact and costs less than a sketch."""
     pm = monthly_provider_payments(fact_payments)
     om = (monthly_provider_cycle(fact_orders).where(F.col("cycle_months") > 0)
           .select("provider_id", "month", "cycle_months"))
     return (om.join(pm, ["provider_id", "month"], "inner")
             .groupBy("cycle_months", "month")
-            .agg(F.approx_count_distinct("provider_id", rsd).cast("double").alias("providers_estimate"),
+            .agg(F.count("provider_id").cast("double").alias("providers_estimate"),
                  F.sum("payments_count").cast("bigint").alias("payments_count")))
 
 

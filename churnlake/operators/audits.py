@@ -130,7 +130,7 @@ def resent_order_conflicts(stg_orders: DataFrame, fact_orders: DataFrame) -> Dat
 
 
 # White space a sender may leave around an id, Unicode spaces included.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def provider_id_variants(dim: DataFrame) -> DataFrame:

@@ -205,10 +205,3 @@ def handle_notifications(feed_objects: DataFrame, verdicts: DataFrame) -> DataFr
         "arrival_id", "object_name", F.col("_entity").alias("entity"), action.alias("action"),
         F.when(action == "loaded", F.col("staged_rows")).otherwise(F.lit(0)).cast("bigint")
         .alias("staged_rows"))
-
-
-def first_notifications(feed_objects: DataFrame) -> DataFrame:
-    """Each named object's earliest notification row (ties: smallest arrival id)."""
-    w = Window.partitionBy("object_name").orderBy("arrived_at", "arrival_id")
-    return (feed_objects.where(_present("object_name"))
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))

@@ -49,14 +49,10 @@ def cycle_metrics(cycle_analysis: DataFrame, by=(), where=None) -> DataFrame:
     aggs = [_sum_measure(m) for m in CYCLE_MEASURES]
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return grouped.select(
-        *[F.col(c) if isinstance(c, str) else c for c in _names(by)], *CYCLE_MEASURES,
+        *[F.col(c) if isinstance(c, str) else c for c in by], *CYCLE_MEASURES,
         ratio9("cycle_profit_total", "cycle_revenue_total").alias("cycle_profit_margin"))
 
 
-def _names(by):
-    return [b if isinstance(b, str) else b for b in by]
-
-
 def timeframe(col: str, grain: str) -> F.Column:
     """A report month at 'raw', 'month' (yyyy-MM text) or 'year' grain."""
     if grain == "raw":

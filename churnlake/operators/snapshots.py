@@ -17,8 +17,8 @@ any single provider's rows by the number of calendar days however hot it is.
 * Label: an existence test of an event day in ``(E, E+W]`` per provider, a join on
   the provider key with a range condition over bounded provider-day rows.
 
-The snapshot list is a small parameter table; its size is checked before it is
-broadcast (:data:`MAX_SNAPSHOTS`).
+Both joins with the snapshot list are equi-joins on a calendar month, followed by the
+exact date test. The list may have any length; Spark chooses the join from its size.
 """
 
 from __future__ import annotations
@@ -28,9 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.expressions import cycle_end, lit_date, ratio9
-
-MAX_SNAPSHOTS = 10_000  # snapshot lists larger than this are not broadcast
+from churnlake.functions.expressions import cycle_end, lit_date, month_of, ratio9
 
 PAYMENT_WINDOW_DAYS = 90
 ORDER_WINDOW_DAYS = 180
@@ -51,9 +49,10 @@ def snapshot_list(spark: SparkSession, snapshot_date, churn_window_days: int = 9
     """A one-row snapshot parameter table."""
     s = _as_date(snapshot_date)
     o = _as_date(observation_end) if observation_end is not None else None
-    return spark.createDataFrame(
-        [(s, int(churn_window_days), o)],
-        "snapshot_date date, churn_window_days int, observation_end date")
+    return spark.sql(
+        "SELECT CAST(s AS DATE) AS snapshot_date, CAST(w AS INT) AS churn_window_days, "
+        "CAST(o AS DATE) AS observation_end FROM VALUES (:s, :w, :o) AS t(s, w, o)",
+        args={"s": s, "w": int(churn_window_days), "o": o})
 
 
 def planned_snapshots(snapshot_plan: DataFrame, purpose: str = "train",
@@ -79,14 +78,6 @@ def _as_date(d):
     return d
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_SNAPSHOTS) -> DataFrame:
-    """Broadcast a parameter table after proving it holds at most ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"snapshot list has {n} rows; at most {max_rows} can be broadcast")
-    return F.broadcast(df)
-
-
 # ---------------------------------------------------------------- provider-day facts
 
 def order_days(fact_orders: DataFrame) -> DataFrame:
@@ -123,10 +114,19 @@ def anchors(fact_orders: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
     """
     days = order_days(fact_orders)
     w = Window.partitionBy("provider_id").orderBy("order_date")
+    low, high = snapshot_dates.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    low, high = F.lit(low).cast("date"), F.lit(high).cast("date")
     spans = days.withColumn("_next", F.lead("order_date").over(w))
+    first = month_of(F.greatest(F.col("order_date"), low))
+    last = month_of(F.least(F.coalesce("_next", high), high))
+    # greatest and least skip a NULL, so a span outside all snapshots needs its own test.
+    touched = (F.col("order_date") <= high) & (F.col("_next").isNull() | (F.col("_next") > low))
+    spans = spans.withColumn("_month", F.explode(
+        F.when(touched, F.sequence(first, last, F.expr("interval 1 month")))))
+    dated = snapshot_dates.select("snapshot_date", month_of("snapshot_date").alias("_month"))
     s = F.col("snapshot_date")
     inside = (s >= F.col("order_date")) & (F.col("_next").isNull() | (s < F.col("_next")))
-    return (spans.join(snapshot_dates, inside, "inner")
+    return (spans.join(dated, "_month").where(inside)
             .select("provider_id", "snapshot_date",
                     F.col("order_id").alias("last_order_id"),
                     F.col("order_date").alias("last_order_date"),
@@ -138,7 +138,7 @@ def last_order_as_of(fact_orders: DataFrame, snapshot_date) -> DataFrame:
     """Each provider's latest order dated on or before ``snapshot_date``, with E and recency."""
     s = lit_date(snapshot_date)
     spark = fact_orders.sparkSession
-    snaps = F.broadcast(spark.range(1).select(s.alias("snapshot_date")))
+    snaps = snapshot_list(spark, snapshot_date).select("snapshot_date")
     fenced = fact_orders.where(F.col("order_date") <= s)
     return anchors(fenced, snaps).select(
         "provider_id", "last_order_id", "last_order_date", "last_cycle_months",
@@ -151,7 +151,10 @@ def last_order_as_of(fact_orders: DataFrame, snapshot_date) -> DataFrame:
 def _window_join(day_rows: DataFrame, date_col: str, snapshot_dates: DataFrame, days: int) -> DataFrame:
     s = F.col("snapshot_date")
     d = F.col(date_col)
-    return day_rows.join(snapshot_dates, (d <= s) & (d >= F.date_sub(s, days - 1)), "inner")
+    months = F.sequence(month_of(F.date_sub(s, days - 1)), month_of(s), F.expr("interval 1 month"))
+    covered = snapshot_dates.select("snapshot_date", F.explode(months).alias("_month"))
+    return (day_rows.withColumn("_month", month_of(d)).join(covered, "_month")
+            .where((d <= s) & (d >= F.date_sub(s, days - 1))).drop("_month"))
 
 
 def payment_window_sums(fact_payments: DataFrame, snapshot_dates: DataFrame,
@@ -252,7 +255,7 @@ def label_anchors(anchored: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``status`` and ``churn_label`` to anchor rows carrying ``churn_window_days``
     and ``censor_date``.
 
-    'censored' when E+W > censor date; else 'churned' when no event day lies in
+    'censored' when E+W > censor date or there is no censor date; else 'churned' when no event day lies in
     (E, E+W], else 'renewed'. Labels: NULL, 1, 0.
     """
     e = F.col("expected_last_cycle_end_date")
@@ -263,9 +266,9 @@ def label_anchors(anchored: DataFrame, events: DataFrame) -> DataFrame:
     ev = events.select(F.col("provider_id").alias("_pid"), "event_date")
     hit_cond = ((F.col("provider_id") == F.col("_pid")) & (F.col("event_date") > F.col("_e"))
                 & (F.col("event_date") <= F.col("_end")))
-    hits = closed.join(ev, hit_cond, "left_semi").select(*keys, F.lit(True).alias("_hit"))
+    hits = closed.join(ev, hit_cond, "left_semi").select(*keys, F.lit(True).alias("_hit")).distinct()
     out = anchored.join(hits, keys, "left")
-    status = (F.when(end > F.col("censor_date"), F.lit("censored"))
+    status = (F.when(F.coalesce(end > F.col("censor_date"), F.lit(True)), F.lit("censored"))
               .when(F.col("_hit"), F.lit("renewed"))
               .otherwise(F.lit("churned")))
     label = (F.when(F.col("status") == "churned", F.lit(1))
@@ -288,10 +291,9 @@ def labelled_anchors(fact_orders: DataFrame, fact_payments: DataFrame, snapshots
     if default_observation_end is not None:
         snaps = snaps.withColumn("observation_end",
                                  F.coalesce("observation_end", lit_date(default_observation_end)))
-    snaps = checked_broadcast(snaps)
     censor = F.col("observation_end") if mode == "forward" else F.col("snapshot_date")
     dates = snaps.select("snapshot_date").distinct()
-    anchored = anchors(fact_orders, F.broadcast(dates)).join(snaps, "snapshot_date", "inner") \
+    anchored = anchors(fact_orders, dates).join(snaps, "snapshot_date", "inner") \
         .withColumn("censor_date", censor)
     events = _event_days(fact_orders, fact_payments if mode == "activity" else None)
     return label_anchors(anchored, events)
@@ -340,7 +342,7 @@ def training_rows(dim: DataFrame, fact_payments: DataFrame, fact_orders: DataFra
         end = F.date_add("expected_last_cycle_end_date", F.col("churn_window_days"))
         rows = rows.where(end > F.col("snapshot_date"))
     rows = rows.join(dim.select("provider_id"), "provider_id", "inner")
-    dates = F.broadcast(snapshots.select("snapshot_date").distinct())
+    dates = snapshots.select("snapshot_date").distinct()
     feats = _features(fact_payments, fact_orders, dates)
     joined = rows.join(feats, ["provider_id", "snapshot_date"], "left")
     return joined.select(*_feature_select(run_time, ("churn_label", *extra_columns)))
@@ -363,7 +365,7 @@ def scoring_rows(dim: DataFrame, fact_payments: DataFrame, fact_orders: DataFram
     """Feature rows for every dimension provider at one snapshot, without a label."""
     spark = dim.sparkSession
     s = lit_date(snapshot_date)
-    dates = F.broadcast(spark.range(1).select(s.alias("snapshot_date")))
+    dates = snapshot_list(spark, snapshot_date).select("snapshot_date")
     anc = anchors(fact_orders.where(F.col("order_date") <= s), dates).drop("snapshot_date")
     pay = payment_window_features(fact_payments, snapshot_date)
     ords = order_window_features(fact_orders, snapshot_date)

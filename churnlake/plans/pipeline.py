@@ -1,17 +1,19 @@
-"""The in-memory warehouse: landed feeds to staging, dimension and facts as one plan.
+"""The warehouse of one run: each layer is stored on first use, then read back.
 
-:func:`build` wires the pure operators together without writing anything, so a
-report or feature job is a single Catalyst plan from the landed files to its
-result. :mod:`churnlake.plans.refresh` runs the same steps against stored tables.
+A report or feature job names the layers it needs. Each is computed once, whatever the
+number of places that read it, and only if something reads it.
+:mod:`churnlake.plans.refresh` keeps lasting, partitioned tables current over many runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from churnlake.operators import ingest, warehouse
+from churnlake.session import stored
 from churnlake.sources.feeds import Landing
 
 
@@ -20,25 +22,40 @@ class Warehouse:
     """Every layer derived from one landing."""
 
     landing: Landing
-    verdicts: DataFrame
-    stg_payments: DataFrame
-    stg_orders: DataFrame
-    dim_providers: DataFrame
-    fact_payments: DataFrame
-    fact_orders: DataFrame
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """One row per landed object: where it goes and whether it is sound."""
+        landing = self.landing
+        return stored(ingest.object_verdicts(landing.feed_objects, landing.payment_feed, landing.order_feed),
+                      "verdicts")
+
+    @cached_property
+    def stg_payments(self) -> DataFrame:
+        """The payment staging log."""
+        return stored(ingest.stage_payments(self.landing.payment_feed, self.verdicts), "stg-payments")
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        """The order staging log."""
+        return stored(ingest.stage_orders(self.landing.order_feed, self.verdicts), "stg-orders")
+
+    @cached_property
+    def dim_providers(self) -> DataFrame:
+        """The provider dimension."""
+        return stored(warehouse.dim_providers(self.stg_payments, self.stg_orders), "dim-providers")
+
+    @cached_property
+    def fact_payments(self) -> DataFrame:
+        """The payment fact, one row per payment id."""
+        return stored(warehouse.fact_payments(self.stg_payments), "fact-payments")
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        """The order fact, one row per order id."""
+        return stored(warehouse.fact_orders(self.stg_orders), "fact-orders")
 
 
 def build(landing: Landing) -> Warehouse:
-    """Route, validate and stage the landing, then merge it into the warehouse layers."""
-    verdicts = ingest.object_verdicts(landing.feed_objects, landing.payment_feed, landing.order_feed)
-    stg_p = ingest.stage_payments(landing.payment_feed, verdicts)
-    stg_o = ingest.stage_orders(landing.order_feed, verdicts)
-    return Warehouse(
-        landing=landing,
-        verdicts=verdicts,
-        stg_payments=stg_p,
-        stg_orders=stg_o,
-        dim_providers=warehouse.dim_providers(stg_p, stg_o),
-        fact_payments=warehouse.fact_payments(stg_p),
-        fact_orders=warehouse.fact_orders(stg_o),
-    )
+    """The warehouse that this landing gives."""
+    return Warehouse(landing)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import ingest, reports, snapshots, warehouse
 from churnlake.plans import tables
-from churnlake.session import shared_dir
+from churnlake.session import shared_dir, stored
 from churnlake.plans.tables import Layout, append, insert_new, path_exists, read_stored
 from churnlake.sources.feeds import Landing
 
@@ -78,28 +78,31 @@ def rebuild_reports(spark: SparkSession, layout: Layout, as_of) -> None:
 
 
 def write_training_snapshot(spark: SparkSession, layout: Layout, snapshot_date, churn_window_days: int,
-                            run_time, mode: str = "original") -> None:
-    """Compute one snapshot's training rows and replace that snapshot's partition."""
+                            run_time, mode: str = "original", observation_end=None) -> None:
+    """Compute one snapshot's training rows and replace that snapshot's partition.
+
+    Forward labels need ``observation_end``; without it every window counts as open.
+    """
     dim = read_stored(spark, layout, "dim_providers")
     fp = read_stored(spark, layout, "fact_payments")
     fo = read_stored(spark, layout, "fact_orders")
-    snaps = snapshots.snapshot_list(spark, snapshot_date, churn_window_days)
+    snaps = snapshots.snapshot_list(spark, snapshot_date, churn_window_days, observation_end)
     rows = snapshots.training_rows(dim, fp, fo, snaps, run_time, mode=mode)
     tables.replace_snapshot(rows, layout, "ai_churn_training_data", snapshot_date)
 
 
 def write_training_backfill(rows: DataFrame, path: str, snapshot_dates) -> None:
-    """Write many snapshots in one job, replacing only the partitions written.
+    """Write many snapshots in one job, replacing exactly the planned partitions.
 
-    Planned snapshots without any row still have their old partition replaced by an
+    Planned snapshots without any new row have their old partition replaced by an
     empty one, so a backfill never leaves stale rows behind.
     """
+    rows = stored(rows, "backfill")
+    written = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
     (rows.repartitionByRange("snapshot_date", "provider_id")
      .sortWithinPartitions("snapshot_date", "provider_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
-    spark = rows.sparkSession
-    written = {r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()}
     for d in snapshot_dates:
         if d not in written:
             empty = rows.where(F.lit(False)).drop("snapshot_date")

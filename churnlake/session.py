@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,12 +59,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private temp folder only when none is set.
 
     The setting is read from the session. When it is unset (local runs and tests) a
-    fresh folder is made and recorded in the session so later calls agree.
+    fresh folder is made and recorded in the session so later calls agree. A cluster has
+    no such folder of its own, so there the setting is required.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all nodes share")
         current = tempfile.mkdtemp(prefix="churnlake-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -75,3 +78,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps then start from files that outlive every executor instead of
+    recomputing, and possibly re-dealing, what came before.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,22 +34,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster when its files split into fewer tasks than
-    there are cores (a few small, unsplittable files); large inputs already split into
-    many tasks and are returned unchanged, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_landing(spark: SparkSession, root: str) -> Landing:
     """Read the notification log, both feeds and the snapshot plan under ``root``."""
     return Landing(
         feed_objects=read_table(spark, root, "feed_objects"),
-        payment_feed=spread(read_table(spark, root, "payment_feed")),
-        order_feed=spread(read_table(spark, root, "order_feed")),
+        payment_feed=read_table(spark, root, "payment_feed"),
+        order_feed=read_table(spark, root, "order_feed"),
         snapshot_plan=read_table(spark, root, "snapshot_plan"),
     )
 
@@ -78,7 +68,8 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
           .option("enforceSchema", "true")
           .option("recursiveFileLookup", "true")
           .csv(paths))
-    path = F.col("_metadata.file_path")
+    # The path comes percent-encoded; a plus sign in it is a plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if landing_root:
         prefix = landing_root.rstrip("/") + "/"
         path = F.regexp_replace(path, r"^(file:)?/*" + _regex_escape(prefix.lstrip("/")), "")
