@@ -69,7 +69,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, tiny):
     for name in ("provider_segmentation", "backfill_forward_labels", "subscription_spells", "stage_payments"):
         plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-        assert "CartesianProduct" not in plan, name
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
 
 
 def test_scan_prunes_columns(spark, tiny):
