@@ -102,9 +102,12 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", **how) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, rounded to whole documents."""
+    """The rows of ``docs``, each as often as the mix takes it, rounded to whole documents.
+
+    Rows that share an id are all taken equally often; null is an id like any other.
+    """
     plan = mixture(docs, id_col, text_col, source_col, **how)
-    copies = plan.select(F.col(id_col).alias("_id"), F.round(F.col("taken") / F.greatest(
-        F.col("size"), F.lit(1))).cast("int").alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, F.col(id_col) == F.col("_id"))
+    times = F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int")
+    copies = plan.groupBy(F.col(id_col).alias("_id")).agg(times.alias("_copies")).where("_copies > 0")
+    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))

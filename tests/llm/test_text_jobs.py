@@ -116,6 +116,13 @@ def test_mixture(spark):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_with_repeated_and_null_ids(spark):
+    rows = [(1, "a", "one two")] * 5 + [(None, "a", "three four")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = Counter(r.doc_id for r in mixing.mixed_documents(docs, share=2.0).collect())
+    assert mixed == {1: 10, None: 4}
+
+
 def test_shards_split_only_where_too_large(spark):
     rng = random.Random(2)
     rows = [(i, "é" * rng.choice([1, 10, 100, 400])) for i in range(500)] + [(7777, "x" * 5000), (8, None)]
