@@ -362,6 +362,28 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.cohort_retention(w.fact_orders, w.fact_payments)
 
 
+def cohort_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue retention of first-order cohorts."""
+    w = warehouse_of(spark, root)
+    return lifecycle.cohort_revenue_retention(w.fact_orders, w.fact_payments)
+
+
+def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue change by new, returning, growing, shrinking and lost providers."""
+    return lifecycle.monthly_revenue_bridge(warehouse_of(spark, root).fact_payments)
+
+
+def dim_providers_history(spark: SparkSession, root: str) -> DataFrame:
+    """The subscription cycle that each provider was on, and from when to when."""
+    w = warehouse_of(spark, root)
+    return lifecycle.provider_history(w.dim_providers, w.fact_orders)
+
+
+def provider_churn_risk_bands(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT) -> DataFrame:
+    """Providers by how long their subscription has been overdue, for renewal outreach."""
+    return lifecycle.churn_risk_bands(scoring_snapshot(spark, root, snapshot_date))
+
+
 def renewal_calendar(spark: SparkSession, root: str, snapshot_date=SNAPSHOT) -> DataFrame:
     """Current cycles ending per month and cycle length at the snapshot."""
     return lifecycle.renewal_calendar(last_order_as_of(spark, root, snapshot_date), snapshot_date)
@@ -440,3 +462,16 @@ def daily_refresh(spark: SparkSession, root: str, as_of=AS_OF, snapshot_date=SNA
     counts = refresh.daily_refresh(spark, load_landing(spark, root), layout, as_of, snapshot_date,
                                    churn_window_days, run_time)
     return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+def incremental_refresh(spark: SparkSession, root: str, since=dt.date(2026, 7, 1)) -> DataFrame:
+    """The scheduled load of what landed from ``since`` on, after one of all that landed before."""
+    from dataclasses import replace
+
+    from churnlake.plans import refresh, tables
+    layout, landing = _scratch_layout(spark, "incremental"), load_landing(spark, root)
+    tables.ensure_tables(spark, layout)
+    earlier = landing.feed_objects.where(F.col("arrived_at") < F.lit(since))
+    refresh.stage_landing(spark, replace(landing, feed_objects=earlier), layout)
+    refresh.refresh_warehouse(spark, layout)
+    return refresh.incremental_refresh(spark, landing, layout)

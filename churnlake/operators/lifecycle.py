@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.expressions import cycle_end, lit_date, month_of, ratio9
+from churnlake.operators.reports import monthly_provider_payments
 
 
 def _order_day_ends(fact_orders: DataFrame) -> DataFrame:
@@ -102,6 +103,94 @@ def cohort_retention(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFr
                     ratio9("active_providers", "cohort_size").alias("retention")))
 
 
+def cohort_revenue_retention(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Revenue of each first-order cohort k months later, against that of its first month."""
+    cohorts = (fact_orders.groupBy("provider_id")
+               .agg(month_of(F.min("order_date")).alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    paid = (monthly_provider_payments(fact_payments).join(cohorts, "provider_id", "inner")
+            .where(F.col("month") >= F.col("cohort_month"))
+            .groupBy("cohort_month", months_since.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("paying_providers"),
+                 F.sum("revenue_total").cast("decimal(28,2)").alias("revenue_total")))
+    first_month = F.max(F.when(F.col("months_since") == 0, F.col("revenue_total")))
+    return (paid.withColumn("base_revenue", first_month.over(Window.partitionBy("cohort_month")))
+            .join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "months_since", "cohort_size", "paying_providers", "revenue_total",
+                    "base_revenue", ratio9("revenue_total", "base_revenue").alias("revenue_retention")))
+
+
+def monthly_revenue_bridge(fact_payments: DataFrame) -> DataFrame:
+    """From last month's revenue to this month's, by what each provider did.
+
+    Providers are new, returning after a gap, paying more or less than last month, or
+    lost. The month after a provider's last payment before a gap counts it as lost.
+    """
+    by_month = Window.partitionBy("provider_id").orderBy("month")
+    now = F.coalesce("revenue_total", F.lit(0))
+    paid = monthly_provider_payments(fact_payments).select(
+        "month", now.alias("now"),
+        F.lag("month").over(by_month).alias("_before"), F.lag(now).over(by_month).alias("_old"),
+        F.lead("month").over(by_month).alias("_after"))
+    stays = F.col("_before") == F.add_months("month", -1)
+    paying = paid.select("month", "now", F.when(stays, F.col("_old")).alias("old"),
+                         F.col("_before").isNull().alias("is_new"))
+    next_month = F.add_months("month", 1)
+    lost = (paid.where(F.col("_after").isNull() | (F.col("_after") != next_month))
+            .select(next_month.alias("month"), F.lit(None).cast("decimal(28,2)").alias("now"),
+                    F.col("now").alias("old"), F.lit(False).alias("is_new")))
+    first = F.col("is_new")
+    back = F.col("old").isNull() & ~first
+    gone = F.col("now").isNull()
+    change = F.col("now") - F.col("old")
+
+    def money(amount, when):
+        return F.coalesce(F.sum(F.when(when, amount)), F.lit(0)).cast("decimal(28,2)")
+
+    return paying.unionByName(lost).groupBy("month").agg(
+        money(F.col("old"), F.col("old").isNotNull()).alias("opening_revenue"),
+        money(F.col("now"), first).alias("new_revenue"),
+        money(F.col("now"), back).alias("returning_revenue"),
+        money(change, change > 0).alias("expansion_revenue"),
+        money(change, change < 0).alias("contraction_revenue"),
+        money(-F.col("old"), gone).alias("lost_revenue"),
+        money(F.col("now"), ~gone).alias("closing_revenue"),
+        F.count_if(first).alias("new_providers"),
+        F.count_if(back).alias("returning_providers"),
+        F.count_if(gone).alias("lost_providers"))
+
+
+def provider_history(dim: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Versions of each provider's subscription cycle, with the dates between which each held.
+
+    A day's last order decides its cycle, and a version lasts until the cycle changes.
+    Providers without orders have one version without cycle and dates.
+    """
+    by_day = Window.partitionBy("provider_id").orderBy("order_date")
+    changes = (_order_day_ends(fact_orders)
+               .withColumn("_same", F.lag("last_cycle").over(by_day).eqNullSafe(F.col("last_cycle")))
+               .where(~F.col("_same")))
+    following = F.lead("order_date").over(by_day)
+    versions = changes.select(
+        "provider_id", F.row_number().over(by_day).alias("version"), F.col("last_cycle").alias("cycle_months"),
+        F.col("order_date").alias("valid_from"), F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"))
+    return dim.select("provider_id").join(versions, "provider_id", "left").select(
+        "provider_id", F.coalesce("version", F.lit(1)).alias("version"), "cycle_months", "valid_from", "valid_to",
+        F.coalesce("is_current", F.lit(True)).alias("is_current"))
+
+
+def churn_risk_bands(scoring_rows: DataFrame) -> DataFrame:
+    """Providers of a scoring snapshot in bands by days past their expected cycle end."""
+    late = F.datediff("snapshot_date", "expected_last_cycle_end_date").cast("bigint")
+    band = (F.when(late.isNull(), "no_order").when(late <= 0, "not_due").when(late <= 30, "1-30")
+            .when(late <= 60, "31-60").when(late < 90, "61-89").otherwise("churned"))
+    return scoring_rows.select(
+        "provider_id", "snapshot_date", "last_cycle_months", "expected_last_cycle_end_date",
+        late.alias("days_past_end"), band.alias("risk_band"), "total_revenue_last_90d")
+
+
 def renewal_calendar(last_orders: DataFrame, snapshot_date) -> DataFrame:
     """Providers whose current cycle ends in each month, by cycle length, and how many
     of them are already overdue at the snapshot."""

@@ -3,7 +3,8 @@
 Each step is idempotent on its own, so a failed run is simply run again:
 
 * staging appends only objects it has not staged or rejected before;
-* warehouse merges are insert-only anti joins against the stored keys;
+* warehouse merges take only objects not merged before, and are insert-only anti joins
+  against the stored keys;
 * reports are rebuilt in full;
 * a training snapshot overwrites exactly its own partition.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import ingest, reports, snapshots, warehouse
 from churnlake.plans import tables
-from churnlake.session import shared_dir, stored
+from churnlake.session import stored
 from churnlake.plans.tables import Layout, append, insert_new, path_exists, read_stored
 from churnlake.sources.feeds import Landing
 
@@ -42,30 +43,57 @@ def stage_landing(spark: SparkSession, landing: Landing, layout: Layout) -> Data
     """Validate and append every not-yet-handled landed object to staging.
 
     Rejected objects are recorded with their reason and their raw rows are kept in
-    quarantine. Returns the verdicts of the objects handled in this run.
+    quarantine. Returns the verdicts of the objects handled in this run. Objects of earlier
+    runs leave before any feed row is checked. A rejection is recorded after its rows are in
+    quarantine, and rows already there are not written again, so a run repeated after a
+    crash neither loses nor repeats any.
     """
-    verdicts = ingest.object_verdicts(landing.feed_objects, landing.payment_feed, landing.order_feed)
+    objects = landing.feed_objects
     handled = _handled_objects(spark, layout)
     if handled is not None:
-        verdicts = verdicts.join(handled, "object_name", "left_anti")
-    # One row per object, reused by four writes: materialize it once on shared storage.
-    shared_dir(spark)
-    verdicts = verdicts.checkpoint(eager=True)
-    append(ingest.stage_payments(landing.payment_feed, verdicts), layout, "stg_payments")
-    append(ingest.stage_orders(landing.order_feed, verdicts), layout, "stg_orders")
-    append(ingest.quarantine_rows(landing.payment_feed, landing.order_feed, verdicts), layout,
-           "quarantine_rows")
+        objects = objects.join(handled, "object_name", "left_anti")
+    objects = stored(objects, "new-objects")
+    names = objects.select("object_name").distinct()
+    payments = landing.payment_feed.join(names, "object_name", "left_semi")
+    orders = landing.order_feed.join(names, "object_name", "left_semi")
+    # One row per object, reused by four writes.
+    verdicts = stored(ingest.object_verdicts(objects, payments, orders), "verdicts")
+    append(ingest.stage_payments(payments, verdicts), layout, "stg_payments")
+    append(ingest.stage_orders(orders, verdicts), layout, "stg_orders")
+    unkept = verdicts
+    if path_exists(spark, layout.path("quarantine_rows")):
+        kept = read_stored(spark, layout, "quarantine_rows").select("object_name").distinct()
+        unkept = verdicts.join(kept, "object_name", "left_anti")
+    append(ingest.quarantine_rows(payments, orders, unkept), layout, "quarantine_rows")
     append(ingest.feed_rejections(verdicts), layout, "feed_rejections")
     return verdicts
 
 
+def _merged_path(layout: Layout) -> str:
+    return f"{layout.root.rstrip('/')}/dwh/merged_objects"
+
+
 def refresh_warehouse(spark: SparkSession, layout: Layout) -> None:
-    """Insert-only merges of all staged rows into the dimension and both facts."""
+    """Insert-only merges of newly staged rows into the dimension and both facts.
+
+    The names of merged objects are logged last. Objects staged by a run that crashed
+    before its merge are therefore still merged by the next one.
+    """
     stg_p = read_stored(spark, layout, "stg_payments")
     stg_o = read_stored(spark, layout, "stg_orders")
+    pending = stg_p.select("object_name").unionByName(stg_o.select("object_name")).distinct()
+    if path_exists(spark, _merged_path(layout)):
+        merged = spark.read.schema("object_name string").parquet(_merged_path(layout))
+        pending = pending.join(merged, "object_name", "left_anti")
+    pending = stored(pending, "unmerged-objects")
+    if pending.isEmpty():
+        return
+    stg_p = stg_p.join(pending, "object_name", "left_semi")
+    stg_o = stg_o.join(pending, "object_name", "left_semi")
     insert_new(warehouse.dim_providers(stg_p, stg_o), layout, "dim_providers", "provider_id")
     insert_new(warehouse.fact_payments(stg_p), layout, "fact_payments", "payment_id")
     insert_new(warehouse.fact_orders(stg_o), layout, "fact_orders", "order_id")
+    pending.write.mode("append").parquet(_merged_path(layout))
 
 
 def rebuild_reports(spark: SparkSession, layout: Layout, as_of) -> None:
@@ -120,6 +148,23 @@ def daily_refresh(spark: SparkSession, landing: Landing, layout: Layout, as_of,
     return stored_counts(spark, layout, snapshot_date)
 
 
+def incremental_refresh(spark: SparkSession, landing: Landing, layout: Layout) -> DataFrame:
+    """Load what has landed since the last run into a warehouse in use.
+
+    One row per staging and warehouse table: its rows before the run, those added and those
+    it holds at the end.
+    """
+    names = ["stg_payments", "stg_orders", "dim_providers", "fact_payments", "fact_orders"]
+    tables.ensure_tables(spark, layout)
+    before = stored(stored_counts(spark, layout).withColumnRenamed("row_count", "rows_before"), "row-counts")
+    stage_landing(spark, landing, layout)
+    refresh_warehouse(spark, layout)
+    after = stored_counts(spark, layout).withColumnRenamed("row_count", "rows_after")
+    return (before.join(after, "table_name").where(F.col("table_name").isin(names))
+            .select("table_name", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
+                    "rows_after"))
+
+
 def stored_counts(spark: SparkSession, layout: Layout, snapshot_date=None) -> DataFrame:
     """Row counts of the stored staging, warehouse, report and training tables."""
     names = ["stg_payments", "stg_orders", "dim_providers", "fact_payments", "fact_orders",
