@@ -23,7 +23,7 @@ from churnlake.operators import ingest, reports, snapshots, warehouse
 from churnlake.plans import tables
 from churnlake.session import stored
 from churnlake.plans.tables import Layout, append, insert_new, path_exists, read_stored
-from churnlake.sources.feeds import Landing
+from churnlake.sources.feeds import Landing, read_csv_landing
 
 
 def _handled_objects(spark: SparkSession, layout: Layout) -> DataFrame | None:
@@ -69,6 +69,20 @@ def stage_landing(spark: SparkSession, landing: Landing, layout: Layout) -> Data
     return verdicts
 
 
+def load_csv_landing(spark: SparkSession, folder: str, feed_objects: DataFrame, layout: Layout) -> DataFrame:
+    """Stage a landing folder of payment and order CSV files; returns all staged rows of both feeds."""
+    stage_landing(spark, read_csv_landing(spark, folder, feed_objects), layout)
+    payments = read_stored(spark, layout, "stg_payments").select(
+        F.lit("payments").alias("entity"), "object_name", F.col("payment_id").alias("record_id"), "provider_id",
+        F.col("payment_date").alias("business_date"), "total_amount",
+        F.lit(None).cast("bigint").alias("subscription_cycle_months"), "load_timestamp")
+    orders = read_stored(spark, layout, "stg_orders").select(
+        F.lit("orders").alias("entity"), "object_name", F.col("order_id").alias("record_id"), "provider_id",
+        F.col("order_date").alias("business_date"), F.lit(None).cast("decimal(18,2)").alias("total_amount"),
+        "subscription_cycle_months", "load_timestamp")
+    return payments.unionByName(orders)
+
+
 def _merged_path(layout: Layout) -> str:
     return f"{layout.root.rstrip('/')}/dwh/merged_objects"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import schemas
+from churnlake.functions.expressions import route_entity
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Landing:
     feed_objects: DataFrame
     payment_feed: DataFrame
     order_feed: DataFrame
-    snapshot_plan: DataFrame
+    snapshot_plan: DataFrame | None = None
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
@@ -50,7 +51,7 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
     The header line is skipped and columns bind by position. Lines with too few or
     too many fields keep the raw text in ``corrupt_record`` (a short line leaves its
     trailing fields NULL). ``object_name`` is the file path with ``landing_root``
-    removed, as the object path under the bucket.
+    removed, as the object path under the bucket. Quoted fields may hold line breaks.
     """
     if entity == "payments":
         csv_schema = schemas.PAYMENT_CSV
@@ -65,6 +66,7 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "corrupt_record")
           .option("escape", '"')
+          .option("multiLine", "true")
           .option("enforceSchema", "true")
           .option("recursiveFileLookup", "true")
           .csv(paths))
@@ -77,5 +79,16 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
     return df.select(*cols, path.alias("object_name"), F.col("corrupt_record"))
 
 
+def read_csv_landing(spark: SparkSession, folder: str, feed_objects: DataFrame) -> Landing:
+    """A folder of mixed CSV files, each read only under the layout of the feed its name routes to.
+
+    The condition concerns file names alone, so Spark leaves other files out of each scan.
+    """
+    def feed(entity: str) -> DataFrame:
+        return read_feed_csv(spark, folder, entity, folder).where(route_entity("object_name") == entity)
+
+    return Landing(feed_objects, feed("payments"), feed("orders"))
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
