@@ -4,8 +4,8 @@ Order sequences are evaluated at two levels so no provider is ever sorted in a
 single task however many orders it has: orders are first reduced to one row per
 provider-day (first and last order of the day), whose count per provider is
 bounded by the calendar; sequence windows (``lag``, running sums) run over those
-rows, and only same-day neighbours are ranked at order level, partitioned by
-provider *and* day.
+rows. Where single orders have to be ranked, this happens within one provider, day and
+load time, which one landed file bounds.
 """
 
 from __future__ import annotations
@@ -35,20 +35,20 @@ def plan_transitions(fact_orders: DataFrame) -> DataFrame:
     Every order after a provider's first is one transition (from_cycle -> to_cycle);
     order is date, load time, id ascending.
     """
-    days = _order_day_ends(fact_orders)
-    by_day = Window.partitionBy("provider_id").orderBy("order_date")
-    across_days = (days.select("provider_id",
-                               F.lag("last_cycle").over(by_day).alias("from_cycle"),
-                               F.col("first_cycle").alias("to_cycle"),
-                               F.row_number().over(by_day).alias("_day_no"))
-                   .where(F.col("_day_no") > 1).drop("_day_no"))
-    within_day_w = Window.partitionBy("provider_id", "order_date").orderBy("dw_load_timestamp", "order_id")
-    within_day = (fact_orders.select("provider_id",
-                                     F.lag("subscription_cycle_months").over(within_day_w).alias("from_cycle"),
-                                     F.col("subscription_cycle_months").alias("to_cycle"),
-                                     F.row_number().over(within_day_w).alias("_n"))
-                  .where(F.col("_n") > 1).drop("_n"))
-    pairs = across_days.unionByName(within_day)
+    load = ["provider_id", "order_date", "dw_load_timestamp"]
+    key = F.struct("order_id", "subscription_cycle_months")
+    loads = fact_orders.groupBy(load).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    by_load = Window.partitionBy("provider_id").orderBy("order_date", "dw_load_timestamp")
+    across = (loads.select("provider_id",
+                           F.lag("_last.subscription_cycle_months").over(by_load).alias("from_cycle"),
+                           F.col("_first.subscription_cycle_months").alias("to_cycle"),
+                           F.row_number().over(by_load).alias("_n")))
+    in_load = Window.partitionBy(load).orderBy("order_id")
+    within = fact_orders.select("provider_id",
+                                F.lag("subscription_cycle_months").over(in_load).alias("from_cycle"),
+                                F.col("subscription_cycle_months").alias("to_cycle"),
+                                F.row_number().over(in_load).alias("_n"))
+    pairs = across.unionByName(within).where("_n > 1")
     return (pairs.groupBy("from_cycle", "to_cycle")
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("provider_id").alias("providers")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from churnlake.operators import ingest, reports, snapshots, warehouse
 from churnlake.plans import tables
 from churnlake.session import stored
-from churnlake.plans.tables import Layout, append, insert_new, path_exists, read_stored
+from churnlake.plans.tables import Layout, append, append_once, insert_new, path_exists, read_stored
 from churnlake.sources.feeds import Landing, read_csv_landing
 
 
@@ -60,11 +60,7 @@ def stage_landing(spark: SparkSession, landing: Landing, layout: Layout) -> Data
     verdicts = stored(ingest.object_verdicts(objects, payments, orders), "verdicts")
     append(ingest.stage_payments(payments, verdicts), layout, "stg_payments")
     append(ingest.stage_orders(orders, verdicts), layout, "stg_orders")
-    unkept = verdicts
-    if path_exists(spark, layout.path("quarantine_rows")):
-        kept = read_stored(spark, layout, "quarantine_rows").select("object_name").distinct()
-        unkept = verdicts.join(kept, "object_name", "left_anti")
-    append(ingest.quarantine_rows(payments, orders, unkept), layout, "quarantine_rows")
+    append_once(ingest.quarantine_rows(payments, orders, verdicts), layout, "quarantine_rows")
     append(ingest.feed_rejections(verdicts), layout, "feed_rejections")
     return verdicts
 

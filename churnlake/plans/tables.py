@@ -142,6 +142,14 @@ def append(df: DataFrame, layout: Layout, table: str) -> None:
     writer.parquet(layout.path(table))
 
 
+def append_once(df: DataFrame, layout: Layout, table: str) -> None:
+    """Append the rows of objects that the table holds nothing of yet."""
+    if path_exists(df.sparkSession, layout.path(table)):
+        kept = read_stored(df.sparkSession, layout, table).select("object_name").distinct()
+        df = df.join(kept, "object_name", "left_anti")
+    append(df, layout, table)
+
+
 def replace(df: DataFrame, layout: Layout, table: str) -> None:
     """Rebuild a stored table in full from ``df``."""
     spec = TABLES[table]

@@ -30,7 +30,7 @@ from churnlake import schemas
 from churnlake.functions.expressions import month_of
 from churnlake.operators import ingest, reports, warehouse
 from churnlake.plans import tables
-from churnlake.plans.tables import Layout, append, insert_new, path_exists, read_stored
+from churnlake.plans.tables import Layout, append, append_once, insert_new, path_exists, read_stored
 from churnlake.session import shared_dir
 
 INGEST_LOG = StructType([
@@ -107,8 +107,9 @@ class NotificationBatch:
         stg_o = ingest.stage_orders(ords, todo)
         append(stg_p, self.layout, "stg_payments")
         append(stg_o, self.layout, "stg_orders")
+        # Rejections come last: they mark an object as handled, so its rows must be safe by then.
+        append_once(ingest.quarantine_rows(pay, ords, todo), self.layout, "quarantine_rows")
         append(ingest.feed_rejections(todo), self.layout, "feed_rejections")
-        append(ingest.quarantine_rows(pay, ords, todo), self.layout, "quarantine_rows")
         if self.merge_warehouse:
             self._merge(spark, verdicts, pay, ords, batch_id)
         (verdicts.select("object_name", "entity", "status", "staged_rows", "load_timestamp",

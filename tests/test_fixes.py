@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlake.functions import expressions as ex
-from churnlake.operators import audits, snapshots
+from churnlake.operators import audits, ingest, snapshots
 from churnlake.plans import refresh
-from churnlake.sources.feeds import read_feed_csv
+from churnlake.plans.tables import Layout, read_stored
+from churnlake.sources.feeds import load_landing, read_csv_landing, read_feed_csv
 
 DAY = dt.date(2025, 1, 31)
 ORDERS = ("provider_id string, order_id string, order_date date, order_type string, "
@@ -60,3 +62,22 @@ def test_csv_object_names_are_decoded(spark, tmp_path):
     (folder / "orders+1 x.csv").write_text("provider_id,order_id,order_date,order_type\nP,O,2024-01-01,cycle_3m\n")
     rows = read_feed_csv(spark, str(tmp_path), "orders", str(tmp_path)).collect()
     assert [(r.order_id, r.object_name) for r in rows] == [("O", "a b/orders+1 x.csv")]
+
+
+def test_files_of_the_other_feed_are_never_opened(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("provider_id,order_id,order_date,order_type\nP,O,2024-01-01,\"a\nb\"\n")
+    (tmp_path / "notes.csv.gz").write_bytes(b"made up for the test: not a gzip file")
+    landing = read_csv_landing(spark, str(tmp_path), None)
+    assert [(r.order_id, r.order_type) for r in landing.order_feed.collect()] == [("O", "a\nb")]
+    assert landing.payment_feed.collect() == []
+
+
+def test_crash_before_rejections_repeats_no_quarantined_row(spark, tiny, tmp_path, monkeypatch):
+    landing, layout = load_landing(spark, tiny), Layout(str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(ingest, "feed_rejections", lambda verdicts: 1 / 0)
+        refresh.stage_landing(spark, landing, layout)
+    refresh.stage_landing(spark, landing, layout)
+    kept = read_stored(spark, layout, "quarantine_rows").count()
+    rejected = read_stored(spark, layout, "feed_rejections").agg(F.sum("rows")).first()[0]
+    assert kept == rejected > 0
