@@ -324,9 +324,12 @@ def backfill_forward_labels(spark: SparkSession, root: str, run_time=RUN_TIME,
 
 def scoring_snapshot(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT,
                      run_time=RUN_TIME) -> DataFrame:
-    """Unlabelled feature rows of every provider at the scoring snapshot."""
-    w = warehouse_of(spark, root)
-    return snapshots.scoring_rows(w.dim_providers, w.fact_payments, w.fact_orders, snapshot_date, run_time)
+    """Write the scoring table's partition of one snapshot: every provider's features, unlabelled."""
+    from churnlake.plans import tables
+    w, layout = warehouse_of(spark, root), _scratch_layout(spark, "scoring")
+    rows = snapshots.scoring_rows(w.dim_providers, w.fact_payments, w.fact_orders, snapshot_date, run_time)
+    tables.replace_snapshot(rows, layout, "ai_churn_scoring_data", snapshot_date)
+    return tables.read_stored(spark, layout, "ai_churn_scoring_data")
 
 
 def label_status_counts(spark: SparkSession, root: str,

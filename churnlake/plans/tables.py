@@ -51,6 +51,8 @@ TABLES = {
                                          schemas.PROVIDER_CYCLE_ANALYSIS, cluster_col=None),
     "ai_churn_training_data": TableSpec("ai_churn", "ai_churn_training_data", schemas.AI_CHURN_TRAINING,
                                         "snapshot_date", None),
+    "ai_churn_scoring_data": TableSpec("ai_churn", "ai_churn_scoring_data", StructType(
+        [f for f in schemas.AI_CHURN_TRAINING.fields if f.name != "churn_label"]), "snapshot_date", None),
 }
 
 
