@@ -3,8 +3,9 @@
 Each distinct fingerprint is measured against many reference fingerprints (pivots)
 drawn from the data. Two fingerprints within ``max_bits`` of each other differ by at most
 ``max_bits`` in every such distance. So a pair is only looked at in the cell of a pivot
-that is nearest to one of them, and only if its two distances to that pivot pass this
-test. The exact Hamming distance then decides.
+that is nearest to one of them, and only if its distances to that pivot and to the
+`COORDINATES` pivots that every fingerprint carries in its table all pass this test. The
+exact Hamming distance decides about the pairs that are left.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from churnlake.llm.storage import stored
 
 SEED = 42
 WORDS_AT_ONCE = 1 << 16
-PAIRS_AT_ONCE = 1 << 22
+PAIRS_AT_ONCE = 1 << 20
+COORDINATES = 8
+DENSE = 4  # coordinates compared for all pairs at once, before only survivors are looked at
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -68,28 +71,48 @@ def _deal(pivots: np.ndarray, max_bits: int):
                 far = np.bitwise_count(part["fp"].to_numpy().view(np.uint64)[:, None] ^ pivots[None, :])
                 home = far.argmin(axis=1)
                 row, cell = np.nonzero(far <= far.min(axis=1)[:, None] + np.uint8(max_bits))
+                table = np.zeros((len(part), COORDINATES), np.uint8)
+                table[:, :len(pivots)] = far[:, :COORDINATES]
                 yield pd.DataFrame({
                     "cell": cell.astype(np.int32), "fp": part["fp"].to_numpy()[row],
                     "node": part["node"].to_numpy()[row], "far": far[row, cell].astype(np.int16),
-                    "home": home[row] == cell})
+                    "coordinates": table.view(np.int64)[row, 0], "home": home[row] == cell})
 
     return run
 
 
+def close_pairs(a: pd.DataFrame, b: pd.DataFrame, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions ``(i, j)`` of all pairs from ``a`` and ``b`` within ``max_bits`` of each other.
+
+    Pairs go as soon as one coordinate differs by more; only survivors are compared in full.
+    """
+    one, two = (np.ascontiguousarray(np.ascontiguousarray(t["coordinates"].to_numpy()).view(np.uint8)
+                                     .reshape(-1, COORDINATES).T) for t in (a, b))
+    # Differences below -max_bits wrap round to large numbers.
+    one, most = one + np.uint8(max_bits), np.uint8(2 * max_bits)
+    near = one[0][:, None] - two[0] <= most
+    for x, y in zip(one[1:DENSE], two[1:DENSE]):
+        near &= x[:, None] - y <= most
+    at = np.flatnonzero(near)
+    i, j = at // len(b), at % len(b)
+    close = (one[DENSE:, i] - two[DENSE:, j] <= most).all(axis=0)
+    i, j = i[close], j[close]
+    bits = np.bitwise_count(a["fp"].to_numpy()[i].view(np.uint64) ^ b["fp"].to_numpy()[j].view(np.uint64))
+    return i[bits <= max_bits], j[bits <= max_bits]
+
+
 def _link_cell(max_bits: int):
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         own, guests = cell[cell["home"]], cell.sort_values("far")
-        distance = guests["far"].to_numpy()
-        fp, node = guests["fp"].to_numpy().view(np.uint64), guests["node"].to_numpy()
+        distance, node = guests["far"].to_numpy(), guests["node"].to_numpy()
         left, right = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for far, same in own.groupby("far"):
             lo, hi = np.searchsorted(distance, [far - max_bits, far + max_bits + 1])
-            mine, ids = same["fp"].to_numpy().view(np.uint64), same["node"].to_numpy()
             step = max(1, PAIRS_AT_ONCE // max(1, hi - lo))
-            for start in range(0, len(mine), step):
-                near = np.bitwise_count(mine[start:start + step, None] ^ fp[None, lo:hi]) <= max_bits
-                i, j = np.nonzero(near)
-                left, right = star_links(np.concatenate([left, ids[start + i]]),
+            for start in range(0, len(same), step):
+                mine = same.iloc[start:start + step]
+                i, j = close_pairs(mine, guests.iloc[lo:hi], max_bits)
+                left, right = star_links(np.concatenate([left, mine["node"].to_numpy()[i]]),
                                          np.concatenate([right, node[lo + j]]))
         return pd.DataFrame({"a": left, "b": right})
 
@@ -108,7 +131,7 @@ def near_fingerprints(unique: DataFrame, max_bits: int, max_pivots: int = 1 << 1
                       np.int64).view(np.uint64)
     if not len(pivots):
         return unique.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    dealt = unique.mapInPandas(_deal(pivots, max_bits), "cell int, fp long, node long, far short, home boolean")
+    dealt = unique.mapInPandas(_deal(pivots, max_bits), "cell int, fp long, node long, far short, coordinates long, home boolean")
     return dealt.groupBy("cell").applyInPandas(_link_cell(max_bits), "a long, b long")
 
 
