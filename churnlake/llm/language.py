@@ -19,6 +19,7 @@ HIDDEN = 8
 WINDOW = 96
 PAD = 256
 LANES = 2048
+TEXTS_AT_ONCE = 1000
 SAMPLE_PER_LANGUAGE = 1000
 SAMPLE_CHARS = 400
 STEPS = 200
@@ -134,7 +135,7 @@ class ByteTagger:
         coded = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
         windows = np.array([-(-len(c) // WINDOW) for c in coded])
         padded = b"".join(c.ljust(w * WINDOW, b"\0") for c, w in zip(coded, windows))
-        codes = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW).astype(np.int64)
+        codes = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW).astype(np.int16)
         owner = np.repeat(np.arange(len(texts)), windows)
         sizes = np.array([len(c) for c in coded])
         last = np.cumsum(windows)[windows > 0] - 1
@@ -142,7 +143,7 @@ class ByteTagger:
         codes[last] = np.where(np.arange(WINDOW) < over[:, None], codes[last], PAD)
         total = np.zeros((len(texts), len(self.labels)))
         for start in range(0, len(codes), LANES):
-            part = np.ascontiguousarray(codes[start:start + LANES].T)
+            part = codes[start:start + LANES].T.astype(np.int64, order="C")
             found = (self.position_probabilities(part) * (part != PAD)[:, None, :]).sum(axis=0)
             np.add.at(total, owner[start:start + LANES], found.T)
         return total / np.maximum(1, sizes)[:, None]
@@ -194,8 +195,9 @@ def predict_languages(docs: DataFrame, model: ByteTagger | None, text_col: str =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             names, scores = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
-            at = np.flatnonzero(rows["_letters"]) if model else []
-            if len(at):
+            known = np.flatnonzero(rows["_letters"]) if model else []
+            for start in range(0, len(known), TEXTS_AT_ONCE):
+                at = known[start:start + TEXTS_AT_ONCE]
                 found = model.text_probabilities(rows["_text"].iloc[at].tolist())
                 names[at] = np.array(model.labels, object)[found.argmax(axis=1)]
                 scores[at] = np.minimum(1.0, found.max(axis=1))
