@@ -14,12 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlake.llm.storage import map_texts
+
 UNDETERMINED = "und"
 HIDDEN = 8
 WINDOW = 96
 PAD = 256
 LANES = 2048
-TEXTS_AT_ONCE = 1000
 SAMPLE_PER_LANGUAGE = 1000
 SAMPLE_CHARS = 400
 STEPS = 200
@@ -184,26 +185,25 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return model
 
 
-def predict_languages(docs: DataFrame, model: ByteTagger | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``lang_pred`` and ``score``, the pooled probability.
+def predict_languages(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
+                      keep_text: bool = False) -> DataFrame:
+    """``docs``, without its text unless ``keep_text``, with ``lang_pred`` and ``score``, the pooled probability.
 
     Only the text is looked at. Null texts and texts without a letter, or all texts if there
     is no model, are `UNDETERMINED` with score 0.
     """
-    kept = [f for f in docs.schema.fields if f.name != text_col]
+    kept = [name for name in docs.columns if keep_text or name != text_col]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             names, scores = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
-            known = np.flatnonzero(rows["_letters"]) if model else []
-            for start in range(0, len(known), TEXTS_AT_ONCE):
-                at = known[start:start + TEXTS_AT_ONCE]
-                found = model.text_probabilities(rows["_text"].iloc[at].tolist())
+            at = np.flatnonzero(rows["_letters"]) if model else []
+            if len(at):
+                found = model.text_probabilities(rows[text_col].iloc[at].tolist())
                 names[at] = np.array(model.labels, object)[found.argmax(axis=1)]
                 scores[at] = np.minimum(1.0, found.max(axis=1))
-            yield rows.drop(columns=["_text", "_letters"]).assign(lang_pred=names, score=scores)
+            yield rows[kept].assign(lang_pred=names, score=scores)
 
-    given = docs.select(*[f.name for f in kept], F.col(text_col).alias("_text"),
-                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = docs.select([f.name for f in kept]).schema.add("lang_pred", "string").add("score", "double")
-    return given.mapInPandas(run, schema)
+    given = docs.withColumn("_letters", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+    schema = docs.select(kept).schema.add("lang_pred", "string").add("score", "double")
+    return map_texts(given, run, schema)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import stored
+from churnlake.llm.storage import map_texts, stored
 from churnlake.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -134,8 +134,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        run, PIECE_COLUMNS)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return map_texts(texts, run, PIECE_COLUMNS)
 
 
 def _pack_group(capacity: int):

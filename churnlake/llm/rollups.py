@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.llm.storage import map_texts
 from churnlake.llm.tokens import word_tokenizer
 
 KEYS = ["source", "lang", "tokenizer_version"]
@@ -20,8 +21,8 @@ def document_tokens(docs: DataFrame, tokenizer_path: str, tokenizer_version: str
         for rows in batches:
             yield rows.drop(columns="text").assign(tokens=[len(encoder.ids(t)) // 4 for t in rows["text"]])
 
-    counted = docs.select("doc_id", "source", "lang", "text").mapInPandas(
-        run, "doc_id long, source string, lang string, tokens long")
+    counted = map_texts(docs.select("doc_id", "source", "lang", "text"),
+                        run, "doc_id long, source string, lang string, tokens long")
     return counted.withColumn("tokenizer_version", F.lit(tokenizer_version))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import connected_components, star_links
-from churnlake.llm.storage import stored
+from churnlake.llm.storage import map_texts, stored
 
 SEED = 42
 WORDS_AT_ONCE = 1 << 16
@@ -53,8 +53,8 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             found = np.array([fingerprint(t, shingle_words) for t in rows["text"]], np.uint64)
             yield pd.DataFrame({"id": rows["id"], "fp": found.view(np.int64)})
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, "id long, fp long")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return map_texts(texts, run, "id long, fp long")
 
 
 def _deal(pivots: np.ndarray, max_bits: int):

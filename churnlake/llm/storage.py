@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from churnlake.session import new_work_dir
 
+TEXT_BATCH_ROWS = 1000
+
+
+def map_texts(df: DataFrame, run: Callable, schema) -> DataFrame:
+    """``df.mapInPandas`` with few rows in a batch.
+
+    Whole texts are long, and workers hold several copies of a batch. The session keeps the
+    smaller batch size.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_BATCH_ROWS)
+    return df.mapInPandas(run, schema)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.

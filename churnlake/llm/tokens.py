@@ -7,7 +7,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 KEPT_WORD_CHARS = 64
 ENDINGS = ".,;:!?"
 

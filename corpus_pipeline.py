@@ -17,9 +17,9 @@ from churnlake.llm.storage import stored
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a known language; ``lang`` becomes the prediction."""
     model = language.train_language_model(docs.where(~held_out()))
-    found = language.predict_languages(docs.withColumn("_body", F.col("text")), model)
+    found = language.predict_languages(docs, model, keep_text=True)
     kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return kept.withColumn("lang", F.col("lang_pred")).withColumnRenamed("_body", "text").select(docs.columns)
+    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
