@@ -9,15 +9,19 @@ explicit parameter so results are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.expressions import ratio9
-from churnlake.operators import approx, audits, ingest, lifecycle, metrics, reports, snapshots, warehouse
+from churnlake.operators import approx, audits, churn_model, ingest, lifecycle, metrics, reports, snapshots, warehouse
 from churnlake.plans.pipeline import Warehouse, build
+from churnlake.session import new_work_dir, stored
 from churnlake.sources.feeds import load_landing
 
+log = logging.getLogger(__name__)
+
 AS_OF = dt.date(2026, 6, 30)
 SNAPSHOT = dt.date(2025, 9, 30)
 CHURN_WINDOW_DAYS = 90
@@ -351,6 +355,44 @@ def churn_rate_by_cycle(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("churn_rate", ratio9("churned", "labelled")))
 
 
+# ------------------------------------------------------------------ churn model
+
+def _open_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    rows = churn_model.open_outcomes(backfill_forward_labels(spark, root), CHURN_WINDOW_DAYS)
+    return stored(rows, "labelled-snapshots")
+
+
+def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Train the churn model on all planned snapshots and save it: its folder and feature weights."""
+    model, path = churn_model.train(_open_outcomes(spark, root)), new_work_dir(spark, "churn-model")
+    if model is not None:
+        model.save(path)
+    rows = [(path, name, weight) for name, weight in churn_model.feature_weights(model)]
+    return spark.createDataFrame(rows, "model_path string, feature string, weight double")
+
+
+def churn_scores(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT) -> DataFrame:
+    """The churn probability of every provider at the scoring snapshot."""
+    model = churn_model.train(_open_outcomes(spark, root))
+    return churn_model.score(scoring_snapshot(spark, root, snapshot_date), model)
+
+
+def churn_model_backtest(spark: SparkSession, root: str, train_until=dt.date(2024, 6, 30),
+                         test_from=dt.date(2025, 6, 30)) -> DataFrame:
+    """Predictions for late snapshots by a model of early ones, next to what happened.
+
+    All training labels were known before the first test snapshot. The quality of each test
+    snapshot is logged.
+    """
+    rows = _open_outcomes(spark, root)
+    model = churn_model.train(rows.where(F.col("snapshot_date") <= F.lit(train_until)))
+    scored = stored(churn_model.score(rows.where(F.col("snapshot_date") >= F.lit(test_from)), model, "churn_label"),
+                    "backtest")
+    for r in churn_model.quality_by_snapshot(scored).orderBy("snapshot_date").collect():
+        log.info("%s: %d rows, area under ROC %s, log loss %.4f", r.snapshot_date, r.rows, r.area_under_roc, r.log_loss)
+    return scored
+
+
 # ------------------------------------------------------------------ lifecycle
 
 def subscription_spells(spark: SparkSession, root: str, grace_days: int = CHURN_WINDOW_DAYS,
