@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlake.llm.storage import stored
 
 PREFIX_CHARS = 256
+FILTER_BITS = 1 << 25
 
 
 def normalised(text: Column) -> Column:
@@ -20,48 +21,77 @@ def normalised(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """One row per text that occurs more than once: ``(text_sha256, keep_id, group_size)``.
+def _bit(size: Column, head: Column) -> Column:
+    return F.pmod(F.xxhash64(size, head), F.lit(FILTER_BITS))
 
-    Rows of a length that no other row has drop out first, then rows whose length and
-    prefix hash no other row shares. Only the rest has its full text hashed. ``keep_id``
-    is the largest id of the group. All three steps count before they shuffle, so a text
-    that makes up a third of the table is no burden for one task.
+
+def recurring_heads(texts: DataFrame) -> DataFrame:
+    """A bitmap of the (length, prefix hash) pairs that several rows of ``texts`` share.
+
+    It has `FILTER_BITS` bits in rows of 4 KB, so it never exceeds 4 MB. Pairs that only
+    share a bit with a recurring pair pass too, which costs a needless full hash and no more.
+    """
+    keys = stored(texts.groupBy("size", "head").agg(F.count("*").alias("n")), "text-keys")
+    sizes = keys.groupBy("size").agg(F.sum("n").alias("same")).where("same > 1").select("size")
+    bit = _bit(F.col("size"), F.col("head"))
+    return (keys.join(sizes, "size", "left_semi").where("n > 1")
+            .groupBy(F.bitmap_bucket_number(bit).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+
+
+def refined(rows: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Add ``sha`` to ``rows``: the full hash of ``text`` where its length and prefix hash recur, else null.
+
+    Lengths are compared first, then hashes of the first `prefix_chars` characters. Only
+    what survives both is hashed in full. Texts are never shuffled.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.octet_length(text).alias("_size")
-    head = F.xxhash64(normalised(F.substring(text, 1, prefix_chars))).alias("_head")
-    keys = stored(docs.select(size, head).groupBy("_size", "_head").agg(F.count("*").alias("n")), "text-keys")
-    sizes = keys.groupBy("_size").agg(F.sum("n").alias("same")).where("same > 1").select("_size")
-    heads = keys.join(sizes, "_size", "left_semi").where("n > 1").select("_size", "_head")
-    full = (docs.select(F.col(id_col).alias("_id"), text.alias("_text"), size, head)
-            .join(heads, ["_size", "_head"], "left_semi")
-            .select("_id", F.sha2(normalised(F.col("_text")), 256).alias("text_sha256")))
-    return (full.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
-            .where("group_size > 1"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    keyed = rows.withColumns({"size": F.octet_length(text),
+                              "head": F.xxhash64(normalised(F.substring(text, 1, prefix_chars)))})
+    bits = F.broadcast(stored(recurring_heads(keyed.select("size", "head")), "recurring-heads"))
+    bit = _bit(F.col("size"), F.col("head"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (keyed.withColumn("part", F.bitmap_bucket_number(bit)).join(bits, "part", "left")
+            .select(*rows.columns, F.when(seen, F.sha2(normalised(text), 256)).alias("sha")))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
 
     Texts are equal when they agree after lower-casing A-Z; null counts as the empty
-    text. Rows that repeat both id and text all carry ``kept``; `drop_exact_duplicates`
-    leaves one of them. Other columns of ``docs`` are ignored.
+    text. ``keep_id`` is the largest id of the group. Rows that repeat both id and text all
+    carry ``kept``; `drop_exact_duplicates` leaves one of them. Other columns of ``docs`` are
+    ignored. Groups are counted before they are shuffled, so a text that makes up a third of
+    the table is no burden for one task.
     """
-    groups = stored(repeated_texts(docs, id_col, text_col), "repeated-texts")
-    rows = docs.select(F.col(id_col), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"))
-    return rows.join(groups, "text_sha256", "left").select(
-        id_col, F.coalesce("keep_id", id_col).alias("keep_id"),
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    groups = stored(refined(rows).where("sha is not null").groupBy("sha")
+                    .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+                    .where("group_size > 1"), "repeated-texts")
+    return rows.select("id", F.sha2(normalised(F.col("text")), 256).alias("sha")).join(groups, "sha", "left").select(
+        F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col(id_col), F.lit(True)).alias("kept"), "text_sha256")
+        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"), F.col("sha").alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without exact copies; of equal texts the row with the largest id stays."""
-    groups = stored(repeated_texts(docs, id_col, text_col), "repeated-texts")
-    marked = (docs.withColumn("_sha", F.sha2(normalised(F.col(text_col)), 256))
-              .join(groups.withColumnRenamed("text_sha256", "_sha"), "_sha", "left"))
-    single = marked.where("keep_id is null").select(docs.columns)
-    stays = marked.where(F.col("keep_id") == F.col(id_col)).dropDuplicates(["_sha"]).select(docs.columns)
-    return single.unionByName(stays)
+    """The rows of ``docs`` without exact copies; of equal texts the row with the largest id stays.
+
+    Decisions are made on ids and hashes alone. Whole rows move once at most, to leave out
+    what was decided against. Null ids lose to all others. Of rows that repeat both id and
+    text one stays. Columns of any name pass through.
+    """
+    rows = refined(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    hashes = stored(rows.where("sha is not null").groupBy("sha", "id").agg(F.count("*").alias("n")), "text-hashes")
+    groups = hashes.groupBy("sha").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
+    decided = stored(hashes.join(groups.where("group_size > 1"), "sha").select(
+        F.col("sha").alias("text_sha"), F.col("id").alias("text_id"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("stays"), "n"), "decided-texts")
+    same = (F.col("sha") == F.col("text_sha")) & F.col("id").eqNullSafe(F.col("text_id"))
+    left = rows.join(decided.where("not stays or n > 1"), same, "left_anti").select("row.*")
+    repeated = decided.where("stays and n > 1")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["sha", "id"]).select("row.*"))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import map_texts
+from churnlake.llm.storage import map_texts, unused
 
 UNDETERMINED = "und"
 HIDDEN = 8
@@ -186,24 +186,38 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def predict_languages(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
-                      keep_text: bool = False) -> DataFrame:
-    """``docs``, without its text unless ``keep_text``, with ``lang_pred`` and ``score``, the pooled probability.
+                      keep_text: bool = False, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs``, without its text unless ``keep_text``, with a language and its pooled probability.
 
-    Only the text is looked at. Null texts and texts without a letter, or all texts if there
-    is no model, are `UNDETERMINED` with score 0.
+    These two go ``into`` the named columns, in place of columns that have these names. Only
+    the text is looked at. Null texts and texts without a letter, or all texts if there is no
+    model, are `UNDETERMINED` with score 0.
     """
-    kept = [name for name in docs.columns if keep_text or name != text_col]
+    kept = [name for name in docs.columns if name.lower() not in into and (keep_text or name != text_col)]
+    letters, = unused(docs, "has_letters")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             names, scores = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
-            at = np.flatnonzero(rows["_letters"]) if model else []
+            at = np.flatnonzero(rows[letters]) if model else []
             if len(at):
                 found = model.text_probabilities(rows[text_col].iloc[at].tolist())
                 names[at] = np.array(model.labels, object)[found.argmax(axis=1)]
                 scores[at] = np.minimum(1.0, found.max(axis=1))
-            yield rows[kept].assign(lang_pred=names, score=scores)
+            yield rows[kept].assign(**{into[0]: names, into[1]: scores})
 
-    given = docs.withColumn("_letters", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
-    schema = docs.select(kept).schema.add("lang_pred", "string").add("score", "double")
+    given = docs.withColumn(letters, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+    schema = docs.select(kept).schema.add(into[0], "string").add(into[1], "double")
     return map_texts(given, run, schema)
+
+
+def keep_known_languages(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
+                         label_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` with a text in a language the model knows; ``label_col`` becomes the prediction.
+
+    All other columns pass through, whatever their names.
+    """
+    into = tuple(unused(docs, "lang_pred", "score"))
+    found = predict_languages(docs, model, text_col, keep_text=True, into=into)
+    return (found.where(F.col(into[0]) != UNDETERMINED).withColumn(label_col, F.col(into[0]))
+            .select(docs.columns))

@@ -104,10 +104,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     source_col: str = "source", **how) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, rounded to whole documents.
 
-    Rows that share an id are all taken equally often; null is an id like any other.
+    Rows that share an id are all taken equally often; null is an id like any other. Columns
+    of any name pass through.
     """
     plan = mixture(docs, id_col, text_col, source_col, **how)
     times = F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int")
-    copies = plan.groupBy(F.col(id_col).alias("_id")).agg(times.alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    copies = plan.groupBy(F.col(id_col).alias("taken_id")).agg(times.alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

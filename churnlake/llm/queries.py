@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import exact_dedup, language, mixing, packing, sharding, simhash, vectors, warc
+from churnlake.llm import (centroids, exact_dedup, language, mixing, packing, sharding, simhash, url_filters,
+                           vectors, warc)
 from churnlake.session import new_work_dir
 
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
 ARCHIVE_DATE = "2026-07-01T00:00:00Z"
+URL_RULES = """
+    ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+"""
 
 
 def word_tokenizer_path() -> str:
@@ -69,3 +74,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text, and which of each group stays."""
     return exact_dedup.exact_duplicates(_read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in eight clusters, with each cluster's spread and a digest of its centroid."""
+    found = centroids.cluster_vectors(_read(spark, folder, "embeddings"), clusters=8, rounds=10, seed=3, dimensions=64)
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(numbers, 256)).drop("centroid")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of the URL rules on every page."""
+    rules = spark.sql(f"SELECT * FROM VALUES {URL_RULES} AS rules(host, path, verdict)")
+    return url_filters.judge_urls(_read(spark, folder, "pages"), rules)

@@ -21,6 +21,16 @@ def map_texts(df: DataFrame, run: Callable, schema) -> DataFrame:
     return df.mapInPandas(run, schema)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The given column names, each lengthened until ``df`` has no column of that name."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from churnlake.llm import exact_dedup, simhash, vectors
 from churnlake.llm.components import connected_components
@@ -50,9 +51,20 @@ def test_exact_duplicates(spark):
         same = [i for i, t in enumerate(lowered) if t == lowered[row.doc_id]]
         digest = hashlib.sha256(lowered[row.doc_id].encode()).hexdigest()
         assert tuple(row) == (row.doc_id, max(same), len(same), max(same) == row.doc_id, digest)
-    left = exact_dedup.drop_exact_duplicates(docs.union(docs).drop("keep_id")).collect()
+    clashing = docs.union(docs).selectExpr("*", *(f"'x' AS {c}" for c in (
+        "id", "row", "sha", "_sha", "group_size", "size", "head", "part", "bits", "stays", "text_sha", "text_id")))
+    left = exact_dedup.drop_exact_duplicates(clashing).collect()
     assert sorted(r.doc_id for r in left) == sorted({max(i for i, u in enumerate(lowered) if u == t) for t in lowered})
     assert exact_dedup.exact_duplicates(docs.limit(0)).collect() == []
+    unnamed = docs.withColumn("doc_id", F.expr("CASE WHEN doc_id > 20 THEN NULL ELSE doc_id END"))
+    kept = exact_dedup.drop_exact_duplicates(unnamed).select("text").collect()
+    assert len(kept) == len(set(lowered))
+
+
+def test_unrelated_texts_that_share_a_filter_bit_stay(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_BITS", 1)
+    docs = spark.createDataFrame([(1, "one", "", ""), (2, "ONE", "", ""), (3, "longer", "", ""), (4, None, "", "")], DOCS)
+    assert sorted(r.doc_id for r in exact_dedup.drop_exact_duplicates(docs).collect()) == [2, 3, 4]
 
 
 def plain_fingerprint(text, width):

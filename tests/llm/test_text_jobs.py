@@ -113,7 +113,9 @@ def test_mixture(spark):
     assert all(abs(taken[s] - targets[s]) <= len(sizes) for s in sizes)
     assert {r.doc_id: r for r in mixing.mixture(docs.repartition(3)).collect()} == found
     assert mixing.mixture(docs.limit(0)).collect() == []
-    assert mixing.mixed_documents(docs).columns == docs.columns
+    clashing = docs.selectExpr("*", *(f"'x' AS {c}" for c in ("id", "row", "size", "copies", "taken_id", "_id", "_copy", "taken")))
+    mixed = mixing.mixed_documents(clashing)
+    assert mixed.columns == clashing.columns and {r.copies for r in mixed.collect()} == {"x"}
 
 
 def test_mix_with_repeated_and_null_ids(spark):
@@ -174,6 +176,11 @@ def test_languages_of_unseen_texts(spark):
     right = [r.lang_pred == r.lang for r in found if r.doc_id < 500]
     assert sum(right) / len(right) > 0.95 and all(0 <= r.score <= 1 for r in found)
     assert {r.lang_pred for r in found if r.doc_id >= 500} == {"und"}
+    clashing = spark.createDataFrame(test, schema).selectExpr(
+        "*", *(f"'x' AS {c}" for c in ("score", "LANG_PRED", "_letters", "has_letters")))
+    kept = language.keep_known_languages(clashing, model)
+    assert kept.columns == clashing.columns
+    assert [(r.doc_id, r.score, r.LANG_PRED) for r in kept.collect()] == [(r.doc_id, "x", "x") for r in found if r.doc_id < 500]
     nothing = language.train_language_model(spark.createDataFrame([], schema))
     assert {r.lang_pred for r in language.predict_languages(spark.createDataFrame(test, schema), nothing).collect()} == {"und"}
 
