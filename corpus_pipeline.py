@@ -7,7 +7,6 @@ Each stage takes ``(spark, docs, folder)`` and returns what it keeps, with the c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlake.llm import exact_dedup, language, mixing, packing, simhash
 from churnlake.llm.queries import FINGERPRINT_BITS, SHINGLE_WORDS, held_out, word_tokenizer_path
@@ -17,9 +16,7 @@ from churnlake.llm.storage import stored
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a known language; ``lang`` becomes the prediction."""
     model = language.train_language_model(docs.where(~held_out()))
-    found = language.predict_languages(docs, model, keep_text=True)
-    kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return language.keep_known_languages(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
