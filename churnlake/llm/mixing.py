@@ -1,9 +1,11 @@
 """Mixing of document sources to target weights by weighted fair queueing.
 
-Each source serves its documents in shuffled order, as often as its target needs. A
+Each source queues its documents in shuffled order, as often as they may repeat. A
 document's virtual finish time is the number of words its source has served by then,
 divided by the source's target. Sorted by that time, all sources advance together, and the
-mix ends where it reaches its total budget.
+mix ends where it reaches its total budget. That alone decides how much of each source it
+takes. Documents queue in packets of `PACKET_WORDS`, or a long one would hold up its source.
+A packet also ends where its source reaches its target.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
 SLICE_ROWS = 2_000
+PACKET_WORDS = 100
 
 
 def word_count(text: Column) -> Column:
@@ -62,15 +65,36 @@ def _running(rows: DataFrame, keys: list[str], slice_col: str, order: list[str],
             .drop("_ahead"))
 
 
+def first_words(queue: DataFrame, budget: int, order: list[str]) -> DataFrame:
+    """The rows of ``queue`` up to ``budget`` words in all, in ``order``; the last is cut to fit.
+
+    Range partitions are sorted by the order's first column on. Their sums tell in which one
+    the budget ends, and only that one is looked at row by row.
+    """
+    parts = stored(queue.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "queue")
+    left, last = budget, None
+    for r in parts.groupBy("part").agg(F.sum("words").alias("words")).orderBy("part").collect():
+        if r.words >= left:
+            last = r.part
+            break
+        left -= r.words
+    if last is None:
+        return parts.drop("part")
+    before = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cut = (parts.where(F.col("part") == last)
+           .withColumn("left", F.lit(left) - F.coalesce(F.sum("words").over(before), F.lit(0)))
+           .withColumn("words", F.least("words", "left")).where("words > 0").drop("left"))
+    return parts.where(F.col("part") < last).unionByName(cut).drop("part")
+
+
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
             weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
             seed: int = 1) -> DataFrame:
     """``(id, size, source_size, target, taken)`` for every row of ``docs``, sizes in words.
 
-    ``taken`` counts the words that the mix takes, repeats included. The last document of a
-    source is taken only as far as its target reaches. Null and empty texts have size and
-    ``taken`` 0, and a null source is a source of its own. The order depends on ids and
-    ``seed`` alone, so reruns agree.
+    ``taken`` counts the words that the mix takes, repeats included. Null and empty texts
+    have size and ``taken`` 0, and a null source is a source of its own. The order depends on
+    ids and ``seed`` alone, so reruns agree.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               word_count(F.col(text_col)).alias("size"))
@@ -80,21 +104,21 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     rows = (rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop("source")
             .withColumn("place", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1) / F.lit(2.0 ** 63))
             .withColumn("slice", F.floor(F.col("place") * F.ceil(F.col("n_docs") / SLICE_ROWS))))
-    served = (_running(rows, ["source_no"], "slice", ["place", "id", "row"], "size")
-              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-              .withColumn("start", F.col("before") + F.col("turn") * F.col("source_size"))
-              .withColumn("words", F.least(F.col("size"), F.ceil("target") - F.col("start")))
-              .where("words > 0")
-              .withColumn("finish", F.least(F.lit(1.0), (F.col("start") + F.col("words")) / F.col("target")))
-              .select("row", "source_no", "turn", "words", "finish"))
-    served = stored(served, "finish-times")
-    slices = F.lit(max(1, served.count() // SLICE_ROWS))
-    in_turn = _running(served.withColumn("moment", F.floor(F.col("finish") * slices)), [], "moment",
-                       ["finish", "source_no", "turn", "row"], "words")
-    budget = targets.agg(F.round(F.sum("target")).cast("long").alias("budget"))
-    taken = (in_turn.join(F.broadcast(budget))
-             .withColumn("words", F.least(F.col("words"), F.col("budget") - F.col("before")))
-             .where("words > 0").groupBy("row").agg(F.sum("words").alias("taken")))
+    packets = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(PACKET_WORDS).cast("long"))
+    queue = (_running(rows.where("size > 0"), ["source_no"], "slice", ["place", "id", "row"], "size")
+             .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+             .withColumn("skip", F.explode(packets))
+             .withColumn("words", F.least(F.lit(PACKET_WORDS), F.col("size") - F.col("skip")))
+             .withColumn("start", F.col("before") + F.col("turn") * F.col("source_size") + F.col("skip"))
+             .withColumn("due", F.greatest(F.lit(0), F.least("words", F.ceil("target") - F.col("start"))))
+             .withColumn("packet", F.explode(F.array(
+                 F.struct(F.col("due").alias("words"), (F.col("start") + F.col("due")).alias("served")),
+                 F.struct((F.col("words") - F.col("due")).alias("words"), (F.col("start") + F.col("words")).alias("served")))))
+             .where("packet.words > 0")
+             .select("row", "source_no", "packet.*", (F.col("packet.served") / F.col("target")).alias("finish")))
+    budget = targets.agg(F.round(F.sum("target")).cast("long")).first()[0] or 0
+    taken = (first_words(queue, budget, ["finish", "source_no", "served"])
+             .groupBy("row").agg(F.sum("words").alias("taken")))
     return rows.join(taken, "row", "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

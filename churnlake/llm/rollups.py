@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlake.llm.storage import map_texts
 from churnlake.llm.tokens import word_tokenizer
+from churnlake.plans.tables import path_exists
 
 KEYS = ["source", "lang", "tokenizer_version"]
 
@@ -42,9 +43,11 @@ def signed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit_changes(changes: DataFrame, table: str, batch: int) -> None:
     """Add a batch of signed changes to the totals in ``table``, once however often it is committed.
 
-    A batch owns one folder of net sums. Committing it again replaces that folder. Readers
-    never see a part of it, since its single file appears only when complete.
+    A batch owns one folder of net sums, whose single file appears only when complete. A
+    batch that is there stays as it is; one that broke off is written anew.
     """
+    if path_exists(changes.sparkSession, f"{table}/batch={batch:012d}/_SUCCESS"):
+        return
     net = changes.groupBy(KEYS).agg(F.sum("sign").cast("long").alias("documents"),
                                     F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("tokens"))
     net.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch:012d}")
@@ -54,8 +57,11 @@ def token_totals(spark: SparkSession, table: str) -> DataFrame:
     """``(source, lang, tokenizer_version, documents, tokens)`` over all committed batches.
 
     Keys without any document left are not listed. Null sources and languages are keys too.
+    Without any batch there are no totals.
     """
     schema = "source string, lang string, tokenizer_version string, documents long, tokens long"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     batches = spark.read.schema(schema).option("basePath", table).parquet(f"{table}/batch=*")
     return (batches.groupBy(KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents <> 0 or tokens <> 0"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import math
 import struct
 import uuid
 import zlib
@@ -31,7 +32,7 @@ from churnlake.llm.storage import stored
 REVISIT_BYTES = 1000
 BLOCK_LINES = 1000
 FILE_BYTES = 1 << 30
-READ_SPAN = 64 << 20
+READ_SPAN = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 CAPTURES = "key string, page_id long, file string, at long, length long"
@@ -237,14 +238,18 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
                 known = body is None
                 rows.append((page(fields["WARC-Record-ID"]), int(fields["WARC-Payload-Length"]) if known else len(body),
                              fields["WARC-Payload-Digest"].removeprefix("sha1:") if known else hashlib.sha1(body).hexdigest(),
-                             fields["WARC-Type"], page(fields["WARC-Refers-To"]) if known else None, body))
+                             fields["WARC-Type"], page(fields["WARC-Refers-To"]) if known else None,
+                             body if payloads else None))
             found = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type",
                                                 "refers_to", "payload"]).astype({"refers_to": "Int64"})
             yield found if payloads else found.drop(columns="payload")
 
+    # The rows are tiny next to the records they point to, so their own size must not decide the number of tasks.
+    captures = stored(captures, "captures")
+    tasks = math.ceil((captures.agg(F.sum("length")).first()[0] or 1) / READ_SPAN)
     span = F.floor(F.col("at") / READ_SPAN)
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return (captures.repartition("file", span).sortWithinPartitions("file", "at")
+    return (captures.repartition(tasks, "file", span).sortWithinPartitions("file", "at")
             .mapInPandas(run, schema + (", payload binary" if payloads else "")))
 
 

@@ -118,6 +118,16 @@ def test_mixture(spark):
     assert mixed.columns == clashing.columns and {r.copies for r in mixed.collect()} == {"x"}
 
 
+def test_the_queue_alone_decides_the_mix(spark, monkeypatch):
+    rows = [(i, "ab"[i % 2], "w " * 500) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    by_source = lambda found: dict(found.join(docs, "doc_id").groupBy("source").agg(F.sum("taken")).collect())
+    assert by_source(mixing.mixture(docs, weights=(3, 1), share=1.0)) == {"a": 15_000, "b": 5_000}
+    # In another order than that of finish times, the same budget takes other amounts.
+    monkeypatch.setattr(mixing, "first_words", lambda queue, budget, order, run=mixing.first_words: run(queue, budget, order[1:]))
+    assert by_source(mixing.mixture(docs, weights=(3, 1), share=1.0)) == {"a": 20_000, "b": 0}
+
+
 def test_mix_with_repeated_and_null_ids(spark):
     rows = [(1, "a", "one two")] * 5 + [(None, "a", "three four")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -237,6 +247,7 @@ def test_token_totals_after_repeated_commits(spark, tmp_path):
     second = [(1, "a", "en", "one two three"), (3, "a", "fr", "moved"), (4, "b", None, "x y z"), (4, "b", None, "x y z")]
     count = lambda rows: rollups.document_tokens(spark.createDataFrame(rows, schema), word_tokenizer_path(), "v1")
     table = str(tmp_path / "totals")
+    assert rollups.token_totals(spark, table).collect() == []
     rollups.commit_changes(rollups.signed_changes(count([]), count(first)), table, 1)
     for _ in range(3):
         rollups.commit_changes(rollups.signed_changes(count(first), count(second)), table, 2)
