@@ -85,8 +85,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = refined(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     hashes = stored(rows.where("sha is not null").groupBy("sha", "id").agg(F.count("*").alias("n")), "text-hashes")
-    groups = hashes.groupBy("sha").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
-    decided = stored(hashes.join(groups.where("group_size > 1"), "sha").select(
+    # Stored, so that the join may split a text that a third of all rows share.
+    groups = stored(hashes.groupBy("sha").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
+                    .where("group_size > 1"), "repeated-texts")
+    decided = stored(hashes.join(groups, "sha").select(
         F.col("sha").alias("text_sha"), F.col("id").alias("text_id"),
         F.col("id").eqNullSafe(F.col("keep_id")).alias("stays"), "n"), "decided-texts")
     same = (F.col("sha") == F.col("text_sha")) & F.col("id").eqNullSafe(F.col("text_id"))
