@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # exactly yyyy-MM-dd
 AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"  # optional minus, digits, optional point and digits
 
-MONEY_LIMIT = 10 ** 16  # amounts at or above this do not fit decimal(18,2)
+SHORT_AMOUNT = 20  # shorter text has at most 18 fractional digits, which decimal(38,18) holds
 
 
 def _col(c) -> Column:
@@ -48,36 +48,24 @@ def parse_iso_date(text) -> Column:
     return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def _amount_head(text) -> Column:
-    """Integer part and at most three fractional digits of plain decimal text
-    (text that is not plain decimal is rejected by the caller)."""
-    t = _col(text)
-    fraction = F.substring(F.substring_index(t, ".", -1), 1, 3)
-    return F.when(F.instr(t, ".") > 0,
-                  F.concat(F.substring_index(t, ".", 1), F.lit("."), fraction)).otherwise(t)
-
-
 def to_money(text) -> Column:
     """Exact decimal value of amount text, rounded to cents, halves away from zero.
 
-    Rounding to two places depends only on the first three fractional digits, so
-    the text is cut there before the cast; that keeps the result exact for any
-    number of digits. NULL (or text that is not a plain decimal) gives NULL.
+    Short text is rounded as it is. Rounding to two places depends only on the first three
+    fractional digits, so longer text is cut there before the cast; that keeps the result
+    exact for any number of digits. NULL, text that is not a plain decimal and amounts from
+    10^16 on give NULL.
     """
     t = _col(text)
-    head = _amount_head(t).try_cast("decimal(38,3)")
-    return F.when(t.rlike(AMOUNT_TEXT),
-                  F.round(head, 2).try_cast("decimal(18,2)"))
+    fraction = F.substring(F.substring_index(t, ".", -1), 1, 3)
+    cut = F.when(F.instr(t, ".") > 0, F.concat(F.substring_index(t, ".", 1), F.lit("."), fraction)).otherwise(t)
+    exact = F.when(F.length(t) < SHORT_AMOUNT, t.try_cast("decimal(38,18)")).otherwise(cut.try_cast("decimal(38,18)"))
+    return F.when(t.rlike(AMOUNT_TEXT), exact.try_cast("decimal(18,2)"))
 
 
 def amount_is_bad(text) -> Column:
-    """True for a non-NULL amount that is not plain decimal text or whose rounded
-    magnitude reaches 10^16; False otherwise (NULL is not bad)."""
-    t = _col(text)
-    head = _amount_head(t).try_cast("decimal(38,3)")
-    rounded = F.round(head, 2)
-    bad = (~t.rlike(AMOUNT_TEXT)) | head.isNull() | (F.abs(rounded) >= F.lit(MONEY_LIMIT))
-    return F.when(t.isNull(), F.lit(False)).otherwise(F.coalesce(bad, F.lit(True)))
+    """True for a non-NULL amount that `to_money` finds no value for; False otherwise."""
+    return _col(text).isNotNull() & to_money(text).isNull()
 
 
 def cycle_months(order_type) -> Column:

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.expressions import ratio9
 from churnlake.operators import approx, audits, churn_model, ingest, lifecycle, metrics, reports, snapshots, warehouse
+from churnlake.plans import refresh, tables
 from churnlake.plans.pipeline import Warehouse, build
+from churnlake.plans.tables import Layout
 from churnlake.session import new_work_dir, stored
 from churnlake.sources.feeds import load_landing
 
@@ -53,7 +56,7 @@ def stage_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_rejections(spark: SparkSession, root: str) -> DataFrame:
-    """Landed objects rejected whole, with the reason."""
+    """Landed objects rejected whole, with the reason; their raw rows go to quarantine."""
     return ingest.feed_rejections(warehouse_of(spark, root).verdicts)
 
 
@@ -98,9 +101,7 @@ def fact_orders_keep_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three warehouse tables after a full refresh."""
     w = warehouse_of(spark, root)
-    return table_counts(spark, [("dim_providers", w.dim_providers),
-                                ("fact_payments", w.fact_payments),
-                                ("fact_orders", w.fact_orders)])
+    return table_counts(spark, list(zip(("dim_providers", "fact_payments", "fact_orders"), w.tables)))
 
 
 def table_counts(spark: SparkSession, tables) -> DataFrame:
@@ -118,13 +119,13 @@ def table_counts(spark: SparkSession, tables) -> DataFrame:
 def provider_segmentation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Account profitability and recency report."""
     w = warehouse_of(spark, root)
-    return reports.provider_segmentation(w.dim_providers, w.fact_payments, w.fact_orders, as_of)
+    return w.keep(reports.provider_segmentation(*w.tables, as_of), "provider_segmentation")
 
 
 def provider_cycle_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Monthly subscription-cycle metrics."""
     w = warehouse_of(spark, root)
-    return reports.provider_cycle_analysis(w.fact_payments, w.fact_orders)
+    return w.keep(reports.provider_cycle_analysis(*w.facts), "provider_cycle_analysis")
 
 
 def current_cycle(spark: SparkSession, root: str) -> DataFrame:
@@ -160,9 +161,9 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Revenue in the fact against both reports."""
     w = warehouse_of(spark, root)
-    seg = reports.provider_segmentation(w.dim_providers, w.fact_payments, w.fact_orders, as_of)
-    cyc = reports.provider_cycle_analysis(w.fact_payments, w.fact_orders)
-    return reports.revenue_reconciliation(w.fact_payments, seg, cyc)
+    dim, payments, orders = w.tables
+    return reports.revenue_reconciliation(payments, reports.provider_segmentation(dim, payments, orders, as_of),
+                                          reports.provider_cycle_analysis(payments, orders))
 
 
 def top_providers_by_profit(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -173,13 +174,13 @@ def top_providers_by_profit(spark: SparkSession, root: str, k: int = 100) -> Dat
 def provider_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per provider and active month: payments, revenue, orders and cycle."""
     w = warehouse_of(spark, root)
-    return reports.provider_monthly_activity(w.fact_payments, w.fact_orders)
+    return reports.provider_monthly_activity(*w.facts)
 
 
 def new_providers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Providers first active in each month."""
     w = warehouse_of(spark, root)
-    return reports.new_providers_by_month(w.fact_payments, w.fact_orders)
+    return reports.new_providers_by_month(*w.facts)
 
 
 # ------------------------------------------------------------------ metrics
@@ -232,7 +233,13 @@ def formatted_segment_kpis(spark: SparkSession, root: str) -> DataFrame:
 def approx_cycle_month_providers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct paying providers per cycle and month."""
     w = warehouse_of(spark, root)
-    return approx.approx_cycle_month_providers(w.fact_payments, w.fact_orders)
+    return approx.approx_cycle_month_providers(*w.facts)
+
+
+def trailing_year_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct providers per cycle length over twelve months, from one stored sketch a month."""
+    w = warehouse_of(spark, root)
+    return approx.trailing_providers(w.keep(approx.cycle_month_sketches(*w.facts), "cycle_month_providers"))
 
 
 def provider_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -266,15 +273,22 @@ def churn_label(spark: SparkSession, root: str, snapshot_date=SNAPSHOT,
                 churn_window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """The original label and its status for every provider."""
     w = warehouse_of(spark, root)
-    return snapshots.churn_labels(w.dim_providers, w.fact_orders, snapshot_date, churn_window_days)
+    return snapshots.churn_labels(*w.load("dim_providers", "fact_orders"), snapshot_date, churn_window_days)
 
 
 def _training(spark, root, mode, snapshot_date, churn_window_days, observation_end, run_time,
               at_risk_only=False):
-    w = warehouse_of(spark, root)
     snaps = snapshots.snapshot_list(spark, snapshot_date, churn_window_days, observation_end)
-    return snapshots.training_rows(w.dim_providers, w.fact_payments, w.fact_orders, snaps, run_time,
-                                   mode=mode, at_risk_only=at_risk_only)
+    return _written_snapshots(warehouse_of(spark, root), snaps, run_time, mode, at_risk_only)
+
+
+def _written_snapshots(w: Warehouse, snaps: DataFrame, run_time, mode: str, at_risk_only: bool = False,
+                       *extra_columns: str) -> DataFrame:
+    """Training rows of all ``snaps``, after they have replaced those snapshots in the training table."""
+    rows = snapshots.training_rows(*w.tables, snaps, run_time, mode=mode, at_risk_only=at_risk_only,
+                                   extra_columns=snapshots.WINDOW_COLUMNS)
+    days = [r[0] for r in snaps.select("snapshot_date").distinct().collect()]
+    return refresh.write_snapshots(w.spark, w.layout, rows, days).select(*snapshots.TRAINING_COLUMNS, *extra_columns)
 
 
 def churn_training_snapshot(spark: SparkSession, root: str, snapshot_date=SNAPSHOT,
@@ -306,34 +320,46 @@ def activity_label_training_set(spark: SparkSession, root: str, snapshot_date=SN
 
 def backfill_training_snapshots(spark: SparkSession, root: str, run_time=RUN_TIME) -> DataFrame:
     """Original-label training rows of every planned training snapshot, in one job."""
-    landing = load_landing(spark, root)
-    w = build(landing)
-    snaps = (snapshots.planned_snapshots(landing.snapshot_plan, "train")
+    w = warehouse_of(spark, root)
+    snaps = (snapshots.planned_snapshots(w.landing.snapshot_plan, "train")
              .select("snapshot_date", "churn_window_days").distinct()
              .withColumn("observation_end", F.lit(None).cast("date")))
-    return snapshots.training_rows(w.dim_providers, w.fact_payments, w.fact_orders, snaps, run_time,
-                                   mode="original", extra_columns=("churn_window_days",))
+    return _written_snapshots(w, snaps, run_time, "original", False, "churn_window_days")
 
 
 def backfill_forward_labels(spark: SparkSession, root: str, run_time=RUN_TIME,
                             default_observation_end=OBSERVATION_END) -> DataFrame:
     """Forward-labelled training rows of every planned training snapshot, in one job."""
-    landing = load_landing(spark, root)
-    w = build(landing)
-    snaps = snapshots.planned_snapshots(landing.snapshot_plan, "train", default_observation_end)
-    return snapshots.training_rows(w.dim_providers, w.fact_payments, w.fact_orders, snaps, run_time,
-                                   mode="forward",
-                                   extra_columns=("churn_window_days", "observation_end"))
+    w = warehouse_of(spark, root)
+    snaps = snapshots.planned_snapshots(w.landing.snapshot_plan, "train", default_observation_end)
+    return _written_snapshots(w, snaps, run_time, "forward", False, *snapshots.WINDOW_COLUMNS)
 
 
 def scoring_snapshot(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT,
                      run_time=RUN_TIME) -> DataFrame:
     """Write the scoring table's partition of one snapshot: every provider's features, unlabelled."""
-    from churnlake.plans import tables
-    w, layout = warehouse_of(spark, root), _scratch_layout(spark, "scoring")
-    rows = snapshots.scoring_rows(w.dim_providers, w.fact_payments, w.fact_orders, snapshot_date, run_time)
-    tables.replace_snapshot(rows, layout, "ai_churn_scoring_data", snapshot_date)
-    return tables.read_stored(spark, layout, "ai_churn_scoring_data")
+    w = warehouse_of(spark, root)
+    rows = snapshots.scoring_rows(*w.tables, snapshot_date, run_time)
+    return refresh.write_snapshots(spark, w.layout, rows, [snapshot_date], "ai_churn_scoring_data")
+
+
+def served_features(spark: SparkSession, root: str, first=dt.date(2026, 6, 1), last=SCORING_SNAPSHOT) -> DataFrame:
+    """Scoring features day by day, each as the run of the following day saw them."""
+    w = warehouse_of(spark, root)
+    w.load("dim_providers", "fact_payments", "fact_orders")
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    return refresh.serve_features(spark, w.layout, days)
+
+
+def late_arrival_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How each training snapshot changed because of rows that arrived after it was first written."""
+    w = warehouse_of(spark, root)
+    dim, payments, orders = w.tables
+    snaps = (snapshots.planned_snapshots(w.landing.snapshot_plan, "train").select("snapshot_date", "churn_window_days")
+             .distinct().withColumn("observation_end", F.lit(None).cast("date")))
+    rows = lambda p, o: snapshots.training_rows(dim, p, o, snaps, RUN_TIME, extra_columns=("churn_window_days",))
+    first = rows(snapshots.as_loaded(payments, "payment_date"), snapshots.as_loaded(orders, "order_date"))
+    return snapshots.version_changes(first, rows(payments, orders), snaps)
 
 
 def label_status_counts(spark: SparkSession, root: str,
@@ -342,7 +368,7 @@ def label_status_counts(spark: SparkSession, root: str,
     landing = load_landing(spark, root)
     w = build(landing)
     snaps = snapshots.planned_snapshots(landing.snapshot_plan, "train")
-    return snapshots.label_status_counts(w.dim_providers, w.fact_orders, snaps, default_observation_end)
+    return snapshots.label_status_counts(*w.load("dim_providers", "fact_orders"), snaps, default_observation_end)
 
 
 def churn_rate_by_cycle(spark: SparkSession, root: str) -> DataFrame:
@@ -371,10 +397,12 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_path string, feature string, weight double")
 
 
-def churn_scores(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT) -> DataFrame:
-    """The churn probability of every provider at the scoring snapshot."""
-    model = churn_model.train(_open_outcomes(spark, root))
-    return churn_model.score(scoring_snapshot(spark, root, snapshot_date), model)
+def churn_scores(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT, model_path: str | None = None) -> DataFrame:
+    """The churn probability of every provider at the scoring snapshot, by a saved model or a new one."""
+    if model_path is None:
+        trained = churn_model_training(spark, root).first()
+        model_path = trained and trained.model_path
+    return churn_model.score(scoring_snapshot(spark, root, snapshot_date), churn_model.load(model_path))
 
 
 def churn_model_backtest(spark: SparkSession, root: str, train_until=dt.date(2024, 6, 30),
@@ -404,13 +432,13 @@ def subscription_spells(spark: SparkSession, root: str, grace_days: int = CHURN_
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly retention of first-order cohorts."""
     w = warehouse_of(spark, root)
-    return lifecycle.cohort_retention(w.fact_orders, w.fact_payments)
+    return lifecycle.cohort_retention(*reversed(w.facts))
 
 
 def cohort_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue retention of first-order cohorts."""
     w = warehouse_of(spark, root)
-    return lifecycle.cohort_revenue_retention(w.fact_orders, w.fact_payments)
+    return lifecycle.cohort_revenue_retention(*reversed(w.facts))
 
 
 def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +449,7 @@ def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
 def dim_providers_history(spark: SparkSession, root: str) -> DataFrame:
     """The subscription cycle that each provider was on, and from when to when."""
     w = warehouse_of(spark, root)
-    return lifecycle.provider_history(w.dim_providers, w.fact_orders)
+    return lifecycle.provider_history(*w.load("dim_providers", "fact_orders"))
 
 
 def provider_churn_risk_bands(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT) -> DataFrame:
@@ -444,7 +472,7 @@ def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
 def key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate and orphan keys across staging and warehouse."""
     w = warehouse_of(spark, root)
-    return audits.key_audit(w.stg_payments, w.stg_orders, w.dim_providers, w.fact_payments, w.fact_orders)
+    return audits.key_audit(*w.load("stg_payments", "stg_orders", "dim_providers", "fact_payments", "fact_orders"))
 
 
 def amount_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -455,13 +483,13 @@ def amount_audit(spark: SparkSession, root: str) -> DataFrame:
 def resent_payment_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Payment ids resent with different values."""
     w = warehouse_of(spark, root)
-    return audits.resent_payment_conflicts(w.stg_payments, w.fact_payments)
+    return audits.resent_payment_conflicts(*w.load("stg_payments", "fact_payments"))
 
 
 def resent_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Order ids resent with a different provider, date or type."""
     w = warehouse_of(spark, root)
-    return audits.resent_order_conflicts(w.stg_orders, w.fact_orders)
+    return audits.resent_order_conflicts(*w.load("stg_orders", "fact_orders"))
 
 
 def provider_id_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -477,21 +505,18 @@ def order_type_profile(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Lateness of warehouse rows per feed and business month."""
     w = warehouse_of(spark, root)
-    return audits.late_arrivals(w.fact_payments, w.fact_orders)
+    return audits.late_arrivals(*w.facts)
 
 
 # ------------------------------------------------------------------ stored tables
 
-def _scratch_layout(spark: SparkSession, purpose: str):
-    from churnlake.plans.tables import Layout
-    from churnlake.session import new_work_dir
+def _scratch_layout(spark: SparkSession, purpose: str) -> Layout:
     return Layout(new_work_dir(spark, purpose))
 
 
 def table_layout(spark: SparkSession, root: str) -> DataFrame:
     """Create the staging, warehouse, report and training tables in a fresh location
     and describe them; the landed tables are then staged into it."""
-    from churnlake.plans import refresh, tables
     layout = _scratch_layout(spark, "layout")
     created = tables.ensure_tables(spark, layout)
     rows = created.collect()
@@ -502,7 +527,6 @@ def table_layout(spark: SparkSession, root: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str, as_of=AS_OF, snapshot_date=SNAPSHOT,
                   churn_window_days: int = CHURN_WINDOW_DAYS, run_time=RUN_TIME) -> DataFrame:
     """The scheduled run into a fresh stored layout; row counts of every written table."""
-    from churnlake.plans import refresh
     layout = _scratch_layout(spark, "daily")
     counts = refresh.daily_refresh(spark, load_landing(spark, root), layout, as_of, snapshot_date,
                                    churn_window_days, run_time)
@@ -511,9 +535,6 @@ def daily_refresh(spark: SparkSession, root: str, as_of=AS_OF, snapshot_date=SNA
 
 def incremental_refresh(spark: SparkSession, root: str, since=dt.date(2026, 7, 1)) -> DataFrame:
     """The scheduled load of what landed from ``since`` on, after one of all that landed before."""
-    from dataclasses import replace
-
-    from churnlake.plans import refresh, tables
     layout, landing = _scratch_layout(spark, "incremental"), load_landing(spark, root)
     tables.ensure_tables(spark, layout)
     earlier = landing.feed_objects.where(F.col("arrived_at") < F.lit(since))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.reports import monthly_provider_cycle, monthly_provider_payments
 
+SKETCH_BITS = 14  # a standard error below 1%, in at most 16 KB
+
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -27,6 +29,28 @@ def approx_cycle_month_providers(fact_payments: DataFrame, fact_orders: DataFram
                  F.sum("payments_count").cast("bigint").alias("payments_count")))
 
 
+def cycle_month_sketches(fact_payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per cycle length and month of the cycle report: its providers, and a mergeable sketch of them."""
+    paid = monthly_provider_payments(fact_payments).select("provider_id", "month")
+    active = monthly_provider_cycle(fact_orders).where("cycle_months > 0").join(paid, ["provider_id", "month"])
+    return active.groupBy("cycle_months", "month").agg(
+        F.count("provider_id").alias("providers"), F.hll_sketch_agg("provider_id", SKETCH_BITS).alias("sketch"))
+
+
+def trailing_providers(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Distinct providers over the ``months`` that end with each row's month, from the sketches alone.
+
+    A provider counts once however many months it was active. ``provider_months`` adds up the
+    monthly counts.
+    """
+    ends = F.explode(F.sequence(F.col("month"), F.add_months("month", months - 1), F.expr("interval 1 month")))
+    spans = sketches.select("cycle_months", ends.alias("end"), "providers", "sketch").withColumnRenamed("end", "month")
+    return (spans.join(sketches.select("cycle_months", "month"), ["cycle_months", "month"], "left_semi")
+            .groupBy("cycle_months", "month")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("providers_12m"),
+                 F.sum("providers").alias("provider_months")))
+
+
 def revenue_quantiles(segmentation: DataFrame, quantiles=DEFAULT_QUANTILES,
                       accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of lifetime provider revenue (rank error about 1/accuracy)."""

@@ -82,17 +82,28 @@ def _feed_stats(checked: DataFrame, prefix: str) -> DataFrame:
                  *[F.max(F.col(f"_{r}")).alias(f"{prefix}_{r}") for r in REASONS]))
 
 
-def object_verdicts(feed_objects: DataFrame, payment_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+def _row_counts(feed: DataFrame, prefix: str) -> DataFrame:
+    """The columns of `_feed_stats` for rows that need no check, as they are all in the wrong feed."""
+    return (feed.groupBy("object_name").agg(F.count(F.lit(1)).alias(f"{prefix}_rows"))
+            .withColumns({f"{prefix}_bad": F.lit(0), **{f"{prefix}_{r}": F.lit(False) for r in REASONS}}))
+
+
+def object_verdicts(feed_objects: DataFrame, payment_feed: DataFrame, order_feed: DataFrame,
+                    only: str | None = None) -> DataFrame:
     """Outcome of every named object: routing, row counts, validation and staging.
 
     Columns: object_name, entity, first_arrival_id, load_timestamp, notifications,
     generations, payment_rows, order_rows, rows, bad_rows, reason, status, staged_rows.
     ``status`` is 'skipped' (routes nowhere), 'rejected', 'empty' or 'loaded'.
-    A row of the other feed inside an object always fails 'field_count'.
+    A row of the other feed inside an object always fails 'field_count'. ``only`` limits the
+    result to objects of one feed ('payments' or 'orders'); rows of the other are then counted
+    but not checked.
     """
     objects = route_objects(feed_objects)
-    pay = _feed_stats(payment_row_checks(payment_feed), "p")
-    ords = _feed_stats(order_row_checks(order_feed), "o")
+    if only:
+        objects = objects.where(F.col("entity") == only)
+    pay = _row_counts(payment_feed, "p") if only == "orders" else _feed_stats(payment_row_checks(payment_feed), "p")
+    ords = _row_counts(order_feed, "o") if only == "payments" else _feed_stats(order_row_checks(order_feed), "o")
     joined = (objects.join(pay, "object_name", "left")
               .join(ords, "object_name", "left")
               .na.fill(0, ["p_rows", "p_bad", "o_rows", "o_bad"]))
@@ -172,13 +183,13 @@ def feed_rejections(verdicts: DataFrame) -> DataFrame:
 def quarantine_rows(payment_feed: DataFrame, order_feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Raw rows of rejected objects from both feeds, kept so senders can fix and resend."""
     rejected = verdicts.where(F.col("status") == "rejected").select("object_name", "entity", "reason")
-    pay = payment_feed.select(
-        "object_name", F.lit("payment_feed").alias("feed"),
-        F.to_json(F.struct(*[c for c in payment_feed.columns if c != "object_name"])).alias("raw_row"))
-    ords = order_feed.select(
-        "object_name", F.lit("order_feed").alias("feed"),
-        F.to_json(F.struct(*[c for c in order_feed.columns if c != "object_name"])).alias("raw_row"))
-    return pay.unionByName(ords).join(rejected, "object_name", "inner")
+
+    def raw(feed: DataFrame, name: str) -> DataFrame:
+        row = F.to_json(F.struct(*[c for c in feed.columns if c != "object_name"]))
+        return feed.join(rejected, "object_name").select(
+            "object_name", F.lit(name).alias("feed"), row.alias("raw_row"), "entity", "reason")
+
+    return raw(payment_feed, "payment_feed").unionByName(raw(order_feed, "order_feed"))
 
 
 def file_load_audit(verdicts: DataFrame) -> DataFrame:

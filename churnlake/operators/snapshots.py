@@ -17,6 +17,9 @@ any single provider's rows by the number of calendar days however hot it is.
 * Label: an existence test of an event day in ``(E, E+W]`` per provider, a join on
   the provider key with a range condition over bounded provider-day rows.
 
+Facts may carry a second time axis, ``known_from``: the first snapshot date whose run had
+loaded them (see `as_loaded`). Each snapshot then uses only what its own run could see.
+
 Both joins with the snapshot list are equi-joins on a calendar month, followed by the
 exact date test. The list may have any length; Spark chooses the join from its size.
 """
@@ -41,6 +44,8 @@ TRAINING_COLUMNS = [
 ]
 FEATURE_COLUMNS = [c for c in TRAINING_COLUMNS if c != "churn_label"]
 
+WINDOW_COLUMNS = ("churn_window_days", "observation_end")
+
 LABEL_MODES = ("original", "forward", "activity")
 
 
@@ -80,18 +85,38 @@ def _as_date(d):
 
 # ---------------------------------------------------------------- provider-day facts
 
+def as_loaded(facts: DataFrame, date_col: str, days_after: int = 2) -> DataFrame:
+    """Add ``known_from``: the first snapshot date S on which a fact is both dated and loaded.
+
+    A snapshot's run sees what was loaded before S + ``days_after``, at midnight.
+    """
+    loaded = F.date_sub(F.to_date("dw_load_timestamp"), days_after - 1)
+    return facts.withColumn("known_from", F.greatest(date_col, loaded))
+
+
+def _axes(facts: DataFrame, date_col: str) -> list[str]:
+    return ["provider_id", date_col, *(["known_from"] if "known_from" in facts.columns else [])]
+
+
 def order_days(fact_orders: DataFrame) -> DataFrame:
-    """One row per provider and order day: that day's latest order (by load time, then id)."""
-    latest = F.max(F.struct("dw_load_timestamp", "order_id", "subscription_cycle_months"))
-    return (fact_orders.groupBy("provider_id", "order_date").agg(latest.alias("_l"))
-            .select("provider_id", "order_date",
-                    F.col("_l.order_id").alias("order_id"),
-                    F.col("_l.subscription_cycle_months").alias("cycle_months")))
+    """One row per provider and day on which its latest order may change, with that order.
+
+    That is each day with orders, or with ``known_from`` each day on which some became known.
+    """
+    latest = F.max(F.struct("order_date", "dw_load_timestamp", "order_id", "subscription_cycle_months"))
+    known = "known_from" if "known_from" in fact_orders.columns else "order_date"
+    days = fact_orders.groupBy("provider_id", F.col(known).alias("since")).agg(latest.alias("_l"))
+    if known != "order_date":
+        # An order that became known late may be older than the latest one.
+        so_far = Window.partitionBy("provider_id").orderBy("since")
+        days = days.withColumn("_l", F.max("_l").over(so_far))
+    return days.select("provider_id", "since", "_l.order_date", "_l.order_id",
+                       F.col("_l.subscription_cycle_months").alias("cycle_months"))
 
 
 def payment_days(fact_payments: DataFrame) -> DataFrame:
     """One row per provider and payment day: sums and counts the window features need."""
-    return (fact_payments.groupBy("provider_id", "payment_date")
+    return (fact_payments.groupBy(*_axes(fact_payments, "payment_date"))
             .agg(F.sum("total_amount").alias("revenue"),
                  F.sum("profit_amount").alias("profit"),
                  F.count("profit_amount").alias("profit_n"),
@@ -99,9 +124,10 @@ def payment_days(fact_payments: DataFrame) -> DataFrame:
 
 
 def order_type_days(fact_orders: DataFrame) -> DataFrame:
-    """One row per provider, order day and order type text (NULL kept) with its order count."""
-    return (fact_orders.groupBy("provider_id", "order_date", "order_type")
-            .agg(F.count(F.lit(1)).alias("orders")))
+    """One row per provider, order day and order type text (NULL kept): its orders and the latest of them."""
+    latest = F.max(F.struct("dw_load_timestamp", "order_id", "subscription_cycle_months"))
+    return (fact_orders.groupBy(*_axes(fact_orders, "order_date"), "order_type")
+            .agg(F.count(F.lit(1)).alias("orders"), latest.alias("_l")).select("*", "_l.*").drop("_l"))
 
 
 # ---------------------------------------------------------------- anchors
@@ -113,19 +139,19 @@ def anchors(fact_orders: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
     last_cycle_months, expected_last_cycle_end_date.
     """
     days = order_days(fact_orders)
-    w = Window.partitionBy("provider_id").orderBy("order_date")
+    w = Window.partitionBy("provider_id").orderBy("since")
     low, high = snapshot_dates.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     low, high = F.lit(low).cast("date"), F.lit(high).cast("date")
-    spans = days.withColumn("_next", F.lead("order_date").over(w))
-    first = month_of(F.greatest(F.col("order_date"), low))
+    spans = days.withColumn("_next", F.lead("since").over(w))
+    first = month_of(F.greatest(F.col("since"), low))
     last = month_of(F.least(F.coalesce("_next", high), high))
     # greatest and least skip a NULL, so a span outside all snapshots needs its own test.
-    touched = (F.col("order_date") <= high) & (F.col("_next").isNull() | (F.col("_next") > low))
+    touched = (F.col("since") <= high) & (F.col("_next").isNull() | (F.col("_next") > low))
     spans = spans.withColumn("_month", F.explode(
         F.when(touched, F.sequence(first, last, F.expr("interval 1 month")))))
     dated = snapshot_dates.select("snapshot_date", month_of("snapshot_date").alias("_month"))
     s = F.col("snapshot_date")
-    inside = (s >= F.col("order_date")) & (F.col("_next").isNull() | (s < F.col("_next")))
+    inside = (s >= F.col("since")) & (F.col("_next").isNull() | (s < F.col("_next")))
     return (spans.join(dated, "_month").where(inside)
             .select("provider_id", "snapshot_date",
                     F.col("order_id").alias("last_order_id"),
@@ -153,15 +179,18 @@ def _window_join(day_rows: DataFrame, date_col: str, snapshot_dates: DataFrame,
     d = F.col(date_col)
     months = F.sequence(month_of(F.date_sub(s, days - 1)), month_of(s), F.expr("interval 1 month"))
     covered = snapshot_dates.select("snapshot_date", F.explode(months).alias("_month"))
-    return (day_rows.withColumn("_month", month_of(d)).join(covered, "_month")
-            .where((d <= s) & (d >= F.date_sub(s, days - 1))).drop("_month"))
+    inside = (d <= s) & (d >= F.date_sub(s, days - 1))
+    if "known_from" in day_rows.columns:
+        inside &= F.col("known_from") <= s
+    return day_rows.withColumn("_month", month_of(d)).join(covered, "_month").where(inside).drop("_month")
 
 
 def payment_window_sums(fact_payments: DataFrame, snapshot_dates: DataFrame,
                         days: int = PAYMENT_WINDOW_DAYS) -> DataFrame:
     """Per provider and snapshot with a payment in ``[S-(days-1), S]``: revenue,
-    average profit (9 places) and payment count."""
-    joined = _window_join(payment_days(fact_payments), "payment_date", snapshot_dates, days)
+    average profit (9 places) and payment count. Stored `payment_days` do in place of facts."""
+    days_of = fact_payments if "profit_n" in fact_payments.columns else payment_days(fact_payments)
+    joined = _window_join(days_of, "payment_date", snapshot_dates, days)
     return (joined.groupBy("provider_id", "snapshot_date")
             .agg(F.sum("revenue").alias("_rev"), F.sum("profit").alias("_prof"),
                  F.sum("profit_n").alias("_pn"), F.sum("payments").alias("_n"))
@@ -174,8 +203,9 @@ def payment_window_sums(fact_payments: DataFrame, snapshot_dates: DataFrame,
 def order_window_sums(fact_orders: DataFrame, snapshot_dates: DataFrame,
                       days: int = ORDER_WINDOW_DAYS) -> DataFrame:
     """Per provider and snapshot with an order in ``[S-(days-1), S]``: order count and
-    distinct non-NULL order type texts."""
-    joined = _window_join(order_type_days(fact_orders), "order_date", snapshot_dates, days)
+    distinct non-NULL order type texts. Stored `order_type_days` do in place of facts."""
+    days_of = fact_orders if "orders" in fact_orders.columns else order_type_days(fact_orders)
+    joined = _window_join(days_of, "order_date", snapshot_dates, days)
     return (joined.groupBy("provider_id", "snapshot_date")
             .agg(F.sum("orders").cast("bigint").alias("total_orders"),
                  F.count_distinct("order_type").alias("distinct_order_types")))
@@ -244,10 +274,13 @@ def extra_window_features(fact_payments: DataFrame, snapshot_date,
 # ---------------------------------------------------------------- labels
 
 def _event_days(fact_orders: DataFrame, fact_payments: DataFrame | None) -> DataFrame:
-    days = fact_orders.select("provider_id", F.col("order_date").alias("event_date"))
+    def days_of(facts: DataFrame, date_col: str) -> DataFrame:
+        known = [F.col("known_from").alias("event_known")] if "known_from" in facts.columns else []
+        return facts.select("provider_id", F.col(date_col).alias("event_date"), *known)
+
+    days = days_of(fact_orders, "order_date")
     if fact_payments is not None:
-        days = days.unionByName(
-            fact_payments.select("provider_id", F.col("payment_date").alias("event_date")))
+        days = days.unionByName(days_of(fact_payments, "payment_date"))
     return days.distinct()
 
 
@@ -263,9 +296,11 @@ def label_anchors(anchored: DataFrame, events: DataFrame) -> DataFrame:
     keys = ["provider_id", "snapshot_date", "churn_window_days", "censor_date"]
     closed = anchored.where(end <= F.col("censor_date")).select(
         *keys, e.alias("_e"), end.alias("_end"))
-    ev = events.select(F.col("provider_id").alias("_pid"), "event_date")
+    ev = events.withColumnRenamed("provider_id", "_pid")
     hit_cond = ((F.col("provider_id") == F.col("_pid")) & (F.col("event_date") > F.col("_e"))
                 & (F.col("event_date") <= F.col("_end")))
+    if "event_known" in ev.columns:
+        hit_cond &= F.col("event_known") <= F.col("snapshot_date")
     hits = closed.join(ev, hit_cond, "left_semi").select(*keys, F.lit(True).alias("_hit")).distinct()
     out = anchored.join(hits, keys, "left")
     status = (F.when(F.coalesce(end > F.col("censor_date"), F.lit(True)), F.lit("censored"))
@@ -376,6 +411,38 @@ def scoring_rows(dim: DataFrame, fact_payments: DataFrame, fact_orders: DataFram
     return rows.select(*_feature_select(run_time))
 
 
+def served_rows(dim: DataFrame, payment_day_rows: DataFrame, order_day_rows: DataFrame,
+                snapshot_dates: list[dt.date], days_after: int = 2) -> DataFrame:
+    """Scoring features of many days from daily sums, each day as its own run saw it.
+
+    One row per date and provider that was in the dimension by then.
+    """
+    seen = F.col("dw_load_timestamp") < F.date_add("snapshot_date", days_after).cast("timestamp")
+    every_date = F.explode(F.array(*map(F.lit, snapshot_dates)))
+    dates = dim.sparkSession.range(1).select(every_date.alias("snapshot_date"))
+    providers = dim.withColumn("snapshot_date", every_date).where(seen).select("provider_id", "snapshot_date")
+    keys = ["provider_id", "snapshot_date"]
+    rows = (providers.join(anchors(order_day_rows, dates), keys, "left")
+            .join(payment_window_sums(payment_day_rows, dates), keys, "left")
+            .join(order_window_sums(order_day_rows, dates), keys, "left"))
+    return rows.select(*_feature_select(None)).drop("feature_generation_timestamp")
+
+
+def version_changes(first: DataFrame, rebuilt: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per snapshot and window, how the ``rebuilt`` training rows differ from the ``first`` ones."""
+    pair, money = ["snapshot_date", "churn_window_days"], "total_revenue_last_90d"
+    values = F.struct(*[c for c in TRAINING_COLUMNS if c not in ("feature_generation_timestamp", "provider_id", "snapshot_date")])
+    a, b = (rows.select(*pair, "provider_id", values.alias(side)) for rows, side in ((first, "a"), (rebuilt, "b")))
+    old, new = F.col("a").isNotNull(), F.col("b").isNotNull()
+    revenue = lambda side: F.coalesce(F.sum(f"{side}.{money}"), F.lit(0)).cast("decimal(38,2)").alias(
+        "first_revenue" if side == "a" else "rebuilt_revenue")
+    counts = (a.join(b, [*pair, "provider_id"], "full").groupBy(*pair).agg(
+        F.count_if(old).alias("first_rows"), F.count_if(new).alias("rebuilt_rows"), F.count_if(~old).alias("added_rows"),
+        F.count_if(~new).alias("removed_rows"), F.count_if(old & new & ~F.col("a").eqNullSafe(F.col("b"))).alias("changed_rows"),
+        revenue("a"), revenue("b")))
+    return snapshots.select(*pair).distinct().join(counts, pair, "left").na.fill(0)
+
+
 def label_status_counts(dim: DataFrame, fact_orders: DataFrame, snapshots: DataFrame,
                         default_observation_end) -> DataFrame:
     """Per snapshot parameters, label kind and status: how many dimension providers.

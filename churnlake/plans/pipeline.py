@@ -1,61 +1,97 @@
-"""The warehouse of one run: each layer is stored on first use, then read back.
+"""The warehouse of one run over a landing: each table is written on first use, then read back.
 
-A report or feature job names the layers it needs. Each is computed once, whatever the
-number of places that read it, and only if something reads it.
-:mod:`churnlake.plans.refresh` keeps lasting, partitioned tables current over many runs.
+A report or feature job names the tables it needs. Only those, and what they derive from, are
+loaded, independent ones at the same time. :mod:`churnlake.plans.refresh` does the loading, so a job
+given the layout of a warehouse in use adds to that one what has landed since.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.operators import ingest, warehouse
-from churnlake.session import stored
+from churnlake.plans import refresh
+from churnlake.plans.tables import Commit, Layout, read_stored
+from churnlake.session import new_work_dir
 from churnlake.sources.feeds import Landing
 
 
-@dataclass(frozen=True)
+FEEDS = {"stg_payments": {"payments"}, "stg_orders": {"orders"}, "fact_payments": {"payments"},
+         "fact_orders": {"orders"}, "dim_providers": {"payments", "orders"}}
+
+
+@dataclass
 class Warehouse:
-    """Every layer derived from one landing."""
+    """Every layer derived from one landing, in the tables of ``layout``."""
 
     landing: Landing
+    layout: Layout
+    loaded: set[str] = field(default_factory=set)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.landing.feed_objects.sparkSession
+
+    def load(self, *names: str) -> list[DataFrame]:
+        """The named staging and warehouse tables; what is missing is staged and merged first."""
+        feeds = set().union(*(FEEDS[n] for n in names)) - self.loaded
+        if feeds:
+            refresh.stage_landing(self.spark, self.landing, self.layout, only=feeds.pop() if len(feeds) == 1 else None)
+        merges = [n for n in names if n in refresh.MERGES and n not in self.loaded]
+        if merges:
+            refresh.refresh_warehouse(self.spark, self.layout, merges)
+        self.loaded |= set(names).union(*(FEEDS[n] for n in names))
+        return [read_stored(self.spark, self.layout, n) for n in names]
+
+    def keep(self, report: DataFrame, table: str) -> DataFrame:
+        """Replace a report table in full and read it back."""
+        with Commit(self.spark, self.layout) as commit:
+            return commit.replace(report, table).select(report.columns)
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per landed object: where it goes and whether it is sound."""
-        landing = self.landing
-        return stored(ingest.object_verdicts(landing.feed_objects, landing.payment_feed, landing.order_feed),
-                      "verdicts")
+        """One row per landed object: where it goes and whether it is sound. Sound ones are staged."""
+        self.loaded |= {"payments", "orders"}
+        return refresh.stage_landing(self.spark, self.landing, self.layout)
 
-    @cached_property
+    @property
     def stg_payments(self) -> DataFrame:
         """The payment staging log."""
-        return stored(ingest.stage_payments(self.landing.payment_feed, self.verdicts), "stg-payments")
+        return self.load("stg_payments")[0]
 
-    @cached_property
+    @property
     def stg_orders(self) -> DataFrame:
         """The order staging log."""
-        return stored(ingest.stage_orders(self.landing.order_feed, self.verdicts), "stg-orders")
+        return self.load("stg_orders")[0]
 
-    @cached_property
+    @property
     def dim_providers(self) -> DataFrame:
         """The provider dimension."""
-        return stored(warehouse.dim_providers(self.stg_payments, self.stg_orders), "dim-providers")
+        return self.load("dim_providers")[0]
 
-    @cached_property
+    @property
     def fact_payments(self) -> DataFrame:
         """The payment fact, one row per payment id."""
-        return stored(warehouse.fact_payments(self.stg_payments), "fact-payments")
+        return self.load("fact_payments")[0]
 
-    @cached_property
+    @property
     def fact_orders(self) -> DataFrame:
         """The order fact, one row per order id."""
-        return stored(warehouse.fact_orders(self.stg_orders), "fact-orders")
+        return self.load("fact_orders")[0]
+
+    @property
+    def facts(self) -> list[DataFrame]:
+        """The payment and the order fact."""
+        return self.load("fact_payments", "fact_orders")
+
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The provider dimension, the payment fact and the order fact."""
+        return self.load("dim_providers", "fact_payments", "fact_orders")
 
 
-def build(landing: Landing) -> Warehouse:
-    """The warehouse that this landing gives."""
-    return Warehouse(landing)
+def build(landing: Landing, layout: Layout | None = None) -> Warehouse:
+    """The warehouse that this landing gives, in its own tables or added to those of ``layout``."""
+    return Warehouse(landing, layout or Layout(new_work_dir(landing.feed_objects.sparkSession, "warehouse")))

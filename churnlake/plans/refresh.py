@@ -1,15 +1,12 @@
 """The scheduled run against stored tables: ingest, merge, rebuild, snapshot.
 
-Each step is idempotent on its own, so a failed run is simply run again:
+Each step is one commit, so a run that breaks off leaves every table as the last finished step
+left it, and is simply run again:
 
-* staging appends only objects it has not staged or rejected before;
-* warehouse merges take only objects not merged before, and are insert-only anti joins
-  against the stored keys;
+* staging takes only objects that no earlier run has handled, whatever became of them;
+* warehouse merges read only what was staged since the last merge, and are insert-only;
 * reports are rebuilt in full;
-* a training snapshot overwrites exactly its own partition.
-
-Later steps read what earlier steps wrote, which also cuts the lineage between
-steps on storage every executor can reach.
+* training snapshots replace exactly their own partitions, however many at once.
 """
 
 from __future__ import annotations
@@ -19,55 +16,62 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.functions.expressions import route_entity
 from churnlake.operators import ingest, reports, snapshots, warehouse
 from churnlake.plans import tables
-from churnlake.session import stored
-from churnlake.plans.tables import Layout, append, append_once, insert_new, path_exists, read_stored
-from churnlake.sources.feeds import Landing, read_csv_landing
-
+from churnlake.plans.tables import Commit, Layout, insert_new, read_stored
+from churnlake.session import concurrently, stored
+from churnlake.sources.feeds import CsvLanding, Landing
 
-def _handled_objects(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    parts = []
-    for name in ("stg_payments", "stg_orders", "feed_rejections"):
-        if path_exists(spark, layout.path(name)):
-            parts.append(read_stored(spark, layout, name).select("object_name"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+# Of each warehouse table: what it merges, the merge, its key and the table of stored keys.
+MERGES = {
+    "fact_payments": (("stg_payments",), warehouse.fact_payments, "payment_id", "payment_keys"),
+    "fact_orders": (("stg_orders",), warehouse.fact_orders, "order_id", "order_keys"),
+    "dim_providers": (("stg_payments", "stg_orders"), warehouse.dim_providers, "provider_id", None),
+}
 
 
-def stage_landing(spark: SparkSession, landing: Landing, layout: Layout) -> DataFrame:
-    """Validate and append every not-yet-handled landed object to staging.
+def stage_objects(commit: Commit, landing: Landing | CsvLanding, only: str | None = None) -> DataFrame:
+    """Validate and stage every landed object that was not handled before; returns their verdicts.
 
-    Rejected objects are recorded with their reason and their raw rows are kept in
-    quarantine. Returns the verdicts of the objects handled in this run. Objects of earlier
-    runs leave before any feed row is checked. A rejection is recorded after its rows are in
-    quarantine, and rows already there are not written again, so a run repeated after a
-    crash neither loses nor repeats any.
+    Rejected objects are recorded with their reason, and their raw rows are kept in quarantine.
+    Only the rows of new objects are read. ``only`` limits the run to one feed.
     """
-    objects = landing.feed_objects
-    handled = _handled_objects(spark, layout)
-    if handled is not None:
-        objects = objects.join(handled, "object_name", "left_anti")
-    objects = stored(objects, "new-objects")
-    names = objects.select("object_name").distinct()
-    payments = landing.payment_feed.join(names, "object_name", "left_semi")
-    orders = landing.order_feed.join(names, "object_name", "left_semi")
-    # One row per object, reused by four writes.
-    verdicts = stored(ingest.object_verdicts(objects, payments, orders), "verdicts")
-    append(ingest.stage_payments(payments, verdicts), layout, "stg_payments")
-    append(ingest.stage_orders(orders, verdicts), layout, "stg_orders")
-    append_once(ingest.quarantine_rows(payments, orders, verdicts), layout, "quarantine_rows")
-    append(ingest.feed_rejections(verdicts), layout, "feed_rejections")
+    objects = landing.feed_objects.where("object_name <> ''")
+    if only:
+        objects = objects.where(route_entity("object_name") == only)
+    if commit.content["tables"].get("handled_objects"):
+        handled = read_stored(commit.spark, commit.layout, "handled_objects").select("object_name")
+        objects = stored(objects.join(handled, "object_name", "left_anti"), "new-objects")
+        landing = landing.of_objects(objects)
+    elif isinstance(landing, CsvLanding):
+        landing = landing.of_objects(objects)
+    payments, orders = landing.payment_feed, landing.order_feed
+    # One row per object, reused by all writes.
+    verdicts = stored(ingest.object_verdicts(objects, payments, orders, only), "verdicts")
+    writes = {"feed_rejections": ingest.feed_rejections(verdicts),
+              "handled_objects": verdicts,
+              "quarantine_rows": ingest.quarantine_rows(payments, orders, verdicts)}
+    if only != "orders":
+        writes["stg_payments"] = ingest.stage_payments(payments, verdicts)
+    if only != "payments":
+        writes["stg_orders"] = ingest.stage_orders(orders, verdicts)
+    if verdicts.where("status = 'rejected'").isEmpty():
+        del writes["feed_rejections"], writes["quarantine_rows"]
+    concurrently(*[lambda t=t, df=df: commit.append(df, t) for t, df in writes.items()])
     return verdicts
 
 
+def stage_landing(spark: SparkSession, landing: Landing | CsvLanding, layout: Layout,
+                  only: str | None = None) -> DataFrame:
+    """`stage_objects` as a commit of its own."""
+    with Commit(spark, layout) as commit:
+        return stage_objects(commit, landing, only)
+
+
 def load_csv_landing(spark: SparkSession, folder: str, feed_objects: DataFrame, layout: Layout) -> DataFrame:
     """Stage a landing folder of payment and order CSV files; returns all staged rows of both feeds."""
-    stage_landing(spark, read_csv_landing(spark, folder, feed_objects), layout)
+    stage_landing(spark, CsvLanding(feed_objects, folder), layout)
     payments = read_stored(spark, layout, "stg_payments").select(
         F.lit("payments").alias("entity"), "object_name", F.col("payment_id").alias("record_id"), "provider_id",
         F.col("payment_date").alias("business_date"), "total_amount",
@@ -79,40 +83,36 @@ def load_csv_landing(spark: SparkSession, folder: str, feed_objects: DataFrame,
     return payments.unionByName(orders)
 
 
-def _merged_path(layout: Layout) -> str:
-    return f"{layout.root.rstrip('/')}/dwh/merged_objects"
-
-
-def refresh_warehouse(spark: SparkSession, layout: Layout) -> None:
-    """Insert-only merges of newly staged rows into the dimension and both facts.
+def refresh_warehouse(spark: SparkSession, layout: Layout, names=tuple(MERGES)) -> None:
+    """Insert-only merges of all rows staged since each warehouse table was last merged."""
+    def merge(name: str) -> None:
+        sources, rows, key, keys_table = MERGES[name]
+        staged = [read_stored(spark, layout, t, after=commit.seen(name)) for t in sources]
+        insert_new(commit, rows(*staged), name, key, keys_table)
+        commit.mark_seen(name)
 
-    The names of merged objects are logged last. Objects staged by a run that crashed
-    before its merge are therefore still merged by the next one.
-    """
-    stg_p = read_stored(spark, layout, "stg_payments")
-    stg_o = read_stored(spark, layout, "stg_orders")
-    pending = stg_p.select("object_name").unionByName(stg_o.select("object_name")).distinct()
-    if path_exists(spark, _merged_path(layout)):
-        merged = spark.read.schema("object_name string").parquet(_merged_path(layout))
-        pending = pending.join(merged, "object_name", "left_anti")
-    pending = stored(pending, "unmerged-objects")
-    if pending.isEmpty():
-        return
-    stg_p = stg_p.join(pending, "object_name", "left_semi")
-    stg_o = stg_o.join(pending, "object_name", "left_semi")
-    insert_new(warehouse.dim_providers(stg_p, stg_o), layout, "dim_providers", "provider_id")
-    insert_new(warehouse.fact_payments(stg_p), layout, "fact_payments", "payment_id")
-    insert_new(warehouse.fact_orders(stg_o), layout, "fact_orders", "order_id")
-    pending.write.mode("append").parquet(_merged_path(layout))
+    with Commit(spark, layout) as commit:
+        concurrently(*[lambda n=n: merge(n) for n in names])
 
 
 def rebuild_reports(spark: SparkSession, layout: Layout, as_of) -> None:
     """Replace both report tables in full from the stored warehouse."""
-    dim = read_stored(spark, layout, "dim_providers")
-    fp = read_stored(spark, layout, "fact_payments")
-    fo = read_stored(spark, layout, "fact_orders")
-    tables.replace(reports.provider_segmentation(dim, fp, fo, as_of), layout, "provider_segmentation")
-    tables.replace(reports.provider_cycle_analysis(fp, fo), layout, "provider_cycle_analysis")
+    dim, fp, fo = (read_stored(spark, layout, t) for t in ("dim_providers", "fact_payments", "fact_orders"))
+    with Commit(spark, layout) as commit:
+        concurrently(
+            lambda: commit.replace(reports.provider_segmentation(dim, fp, fo, as_of), "provider_segmentation"),
+            lambda: commit.replace(reports.provider_cycle_analysis(fp, fo), "provider_cycle_analysis"))
+
+
+def write_snapshots(spark: SparkSession, layout: Layout, rows: DataFrame, snapshot_dates,
+                    table: str = "ai_churn_training_data") -> DataFrame:
+    """Replace the partitions of all ``snapshot_dates`` at once; returns the new rows.
+
+    A snapshot without any new row loses its old ones. Other snapshots stay as they are.
+    """
+    with Commit(spark, layout) as commit:
+        commit.replace_partitions(rows, table, snapshot_dates)
+    return read_stored(spark, layout, table).where(F.col("snapshot_date").isin(list(snapshot_dates)))
 
 
 def write_training_snapshot(spark: SparkSession, layout: Layout, snapshot_date, churn_window_days: int,
@@ -121,33 +121,38 @@ def write_training_snapshot(spark: SparkSession, layout: Layout, snapshot_date,
 
     Forward labels need ``observation_end``; without it every window counts as open.
     """
-    dim = read_stored(spark, layout, "dim_providers")
-    fp = read_stored(spark, layout, "fact_payments")
-    fo = read_stored(spark, layout, "fact_orders")
+    dim, fp, fo = (read_stored(spark, layout, t) for t in ("dim_providers", "fact_payments", "fact_orders"))
     snaps = snapshots.snapshot_list(spark, snapshot_date, churn_window_days, observation_end)
-    rows = snapshots.training_rows(dim, fp, fo, snaps, run_time, mode=mode)
-    tables.replace_snapshot(rows, layout, "ai_churn_training_data", snapshot_date)
+    rows = snapshots.training_rows(dim, fp, fo, snaps, run_time, mode=mode, extra_columns=snapshots.WINDOW_COLUMNS)
+    write_snapshots(spark, layout, rows, [snapshot_date])
 
 
-def write_training_backfill(rows: DataFrame, path: str, snapshot_dates) -> None:
-    """Write many snapshots in one job, replacing exactly the planned partitions.
+def add_fact_days(spark: SparkSession, layout: Layout) -> None:
+    """Sum up by provider and day the facts added since the last time; earlier ones are not read again."""
+    def add(table: str, fact: str, date_col: str, summed) -> None:
+        new = read_stored(spark, layout, fact, after=commit.seen(table))
+        commit.append(summed(snapshots.as_loaded(new, date_col)), table)
+        commit.mark_seen(table)
 
-    Planned snapshots without any new row have their old partition replaced by an
-    empty one, so a backfill never leaves stale rows behind.
+    with Commit(spark, layout) as commit:
+        concurrently(lambda: add("payment_days", "fact_payments", "payment_date", snapshots.payment_days),
+                     lambda: add("order_days", "fact_orders", "order_date", snapshots.order_type_days))
+
+
+def serve_features(spark: SparkSession, layout: Layout, days: list[dt.date]) -> DataFrame:
+    """Write the scoring features of each of ``days`` as its run saw them; returns these rows.
+
+    Reads the daily sums and no facts, of payments only the months that the windows touch.
     """
-    rows = stored(rows, "backfill")
-    written = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
-    (rows.repartitionByRange("snapshot_date", "provider_id")
-     .sortWithinPartitions("snapshot_date", "provider_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-    for d in snapshot_dates:
-        if d not in written:
-            empty = rows.where(F.lit(False)).drop("snapshot_date")
-            empty.write.mode("overwrite").parquet(f"{path}/snapshot_date={d}")
-
-
-def daily_refresh(spark: SparkSession, landing: Landing, layout: Layout, as_of, snapshot_date,
+    add_fact_days(spark, layout)
+    start = min(days) - dt.timedelta(days=snapshots.PAYMENT_WINDOW_DAYS + 31)
+    payments = tables.read_with_partition(spark, layout, "payment_days").where(F.col("payment_month") >= F.lit(start))
+    rows = snapshots.served_rows(read_stored(spark, layout, "dim_providers"), payments,
+                                 read_stored(spark, layout, "order_days"), days)
+    return write_snapshots(spark, layout, rows, days, "served_features")
+
+
+def daily_refresh(spark: SparkSession, landing: Landing | CsvLanding, layout: Layout, as_of, snapshot_date,
                   churn_window_days: int, run_time) -> DataFrame:
     """The whole scheduled run; returns the row count of every written table."""
     tables.ensure_tables(spark, layout)
@@ -158,7 +163,7 @@ def daily_refresh(spark: SparkSession, landing: Landing, layout: Layout, as_of,
     return stored_counts(spark, layout, snapshot_date)
 
 
-def incremental_refresh(spark: SparkSession, landing: Landing, layout: Layout) -> DataFrame:
+def incremental_refresh(spark: SparkSession, landing: Landing | CsvLanding, layout: Layout) -> DataFrame:
     """Load what has landed since the last run into a warehouse in use.
 
     One row per staging and warehouse table: its rows before the run, those added and those

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DateType,
     DecimalType,
     IntegerType,
@@ -176,6 +177,8 @@ TRAINING_COMMENTS = {
     "total_orders_last_180d": "Orders dated in the 180 days ending at the snapshot",
     "distinct_order_types_last_180d": "Distinct order type texts in the 180 days ending at the snapshot",
     "feature_generation_timestamp": "When the row was generated",
+    "churn_window_days": "Days after the expected cycle end that the label looks at",
+    "observation_end": "Last date whose orders the label may see; NULL for the snapshot date itself",
 }
 
 AI_CHURN_TRAINING = _fields([
@@ -192,8 +195,13 @@ AI_CHURN_TRAINING = _fields([
     ("total_orders_last_180d", LongType()),
     ("distinct_order_types_last_180d", LongType()),
     ("feature_generation_timestamp", TimestampType(), False),
+    ("churn_window_days", IntegerType()),
+    ("observation_end", DateType()),
 ], comments=TRAINING_COMMENTS)
 
+LABEL_COLUMNS = ("churn_label", "churn_window_days", "observation_end")
+AI_CHURN_SCORING = StructType([f for f in AI_CHURN_TRAINING.fields if f.name not in LABEL_COLUMNS])
+
 FEED_REJECTIONS = _fields([
     ("object_name", StringType()),
     ("entity", StringType()),
@@ -202,3 +210,73 @@ FEED_REJECTIONS = _fields([
     ("reason", StringType()),
     ("load_timestamp", TimestampType()),
 ])
+
+QUARANTINE_ROWS = _fields([
+    ("object_name", StringType()),
+    ("feed", StringType()),
+    ("raw_row", StringType()),
+    ("entity", StringType()),
+    ("reason", StringType()),
+])
+
+# Every named object a run has looked at, whatever became of it.
+HANDLED_OBJECTS = _fields([
+    ("object_name", StringType()),
+    ("entity", StringType()),
+    ("status", StringType()),
+    ("staged_rows", LongType()),
+    ("load_timestamp", TimestampType()),
+])
+
+PROVIDER_TOTALS = _fields([
+    ("provider_id", StringType()),
+    ("payments_count", LongType()),
+    ("revenue_total", MONEY_SUM),
+    ("cost_total", MONEY_SUM),
+    ("profit_total", MONEY_SUM),
+    ("first_payment_date", DateType()),
+    ("last_payment_date", DateType()),
+])
+
+MONTHLY_REVENUE = _fields([
+    ("month", DateType()),
+    ("revenue_total", MONEY_SUM),
+    ("cost_total", MONEY_SUM),
+    ("profit_total", MONEY_SUM),
+    ("profit_margin", RATIO),
+    ("payments_count", LongType()),
+    ("providers", LongType()),
+])
+
+# Providers active in a cycle length and month, and a mergeable sketch of who they were.
+CYCLE_MONTH_PROVIDERS = _fields([
+    ("cycle_months", LongType()),
+    ("month", DateType()),
+    ("providers", LongType()),
+    ("sketch", BinaryType()),
+])
+
+# Facts summed by provider, day and the first snapshot date that may use them.
+PAYMENT_DAYS = _fields([
+    ("provider_id", StringType()),
+    ("payment_date", DateType()),
+    ("known_from", DateType()),
+    ("revenue", MONEY_SUM),
+    ("profit", MONEY_SUM),
+    ("profit_n", LongType()),
+    ("payments", LongType()),
+])
+
+# Of each day and order type the number of orders, and the day's latest of that type.
+ORDER_DAYS = _fields([
+    ("provider_id", StringType()),
+    ("order_date", DateType()),
+    ("known_from", DateType()),
+    ("order_type", StringType()),
+    ("orders", LongType()),
+    ("dw_load_timestamp", TimestampType()),
+    ("order_id", StringType()),
+    ("subscription_cycle_months", LongType()),
+])
+
+SERVED_FEATURES = StructType([f for f in AI_CHURN_SCORING.fields if f.name != "feature_generation_timestamp"])

@@ -8,13 +8,18 @@ storage; :func:`load_landing` reads the same shape from Parquet copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import pandas as pd
+from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import schemas
 from churnlake.functions.expressions import route_entity
+from churnlake.session import new_work_dir
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,24 @@ class Landing:
     order_feed: DataFrame
     snapshot_plan: DataFrame | None = None
 
+    def of_objects(self, feed_objects: DataFrame) -> Landing:
+        """Only these objects and their rows."""
+        names = feed_objects.select("object_name").distinct()
+        return Landing(feed_objects, self.payment_feed.join(names, "object_name", "left_semi"),
+                       self.order_feed.join(names, "object_name", "left_semi"), self.snapshot_plan)
+
+
+@dataclass(frozen=True)
+class CsvLanding:
+    """A landing folder of CSV files, payments and orders mixed, and the notifications about them."""
+
+    feed_objects: DataFrame
+    folder: str
+
+    def of_objects(self, feed_objects: DataFrame) -> Landing:
+        """These objects and their rows; no other file of the folder is opened or listed."""
+        return read_csv_landing(feed_objects.sparkSession, self.folder, feed_objects)
+
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """Scan one Parquet table ``root/name.parquet`` (or a directory of that name)."""
@@ -70,6 +93,10 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
           .option("enforceSchema", "true")
           .option("recursiveFileLookup", "true")
           .csv(paths))
+    return _positional(df, csv_schema, landing_root)
+
+
+def _positional(df: DataFrame, csv_schema: schemas.StructType, landing_root: str | None) -> DataFrame:
     # The path comes percent-encoded; a plus sign in it is a plus sign.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if landing_root:
@@ -80,15 +107,55 @@ def read_feed_csv(spark: SparkSession, paths, entity: str, landing_root: str | N
 
 
 def read_csv_landing(spark: SparkSession, folder: str, feed_objects: DataFrame) -> Landing:
-    """A folder of mixed CSV files, each read only under the layout of the feed its name routes to.
+    """The files that ``feed_objects`` names, each read only under the layout of the feed it routes to.
 
-    The condition concerns file names alone, so Spark leaves other files out of each scan.
+    Files are opened by name, and any name will do: Spark passes over files whose names begin
+    with an underscore or a dot, so those are read from a copy. Named objects without a file
+    have no rows. The driver holds the names of one run's files.
     """
+    named = feed_objects.select("object_name", route_entity("object_name").alias("entity")).where("entity is not null")
+    names = {r.object_name: r.entity for r in named.distinct().collect()}
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    store = fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    present = [n for n in names if store.exists(fs.Path(f"{folder}/{n}"))]
+    hidden = [n for n in present if n.rsplit("/", 1)[-1].startswith(("_", "."))]
+    copies = _visible_copies(spark, folder, hidden) if hidden else None
+
     def feed(entity: str) -> DataFrame:
-        return read_feed_csv(spark, folder, entity, folder).where(route_entity("object_name") == entity)
+        wanted = [f"{folder}/{_glob_escape(n)}" for n in present if names[n] == entity and n not in hidden]
+        rows = [read_feed_csv(spark, wanted, entity, folder)] if wanted else []
+        shadows = [f"{copies}/{hidden.index(n)}" for n in hidden if names[n] == entity]
+        if shadows:
+            places = spark.createDataFrame(list(enumerate(hidden)), "place int, name string")
+            copied = read_feed_csv(spark, shadows, entity, copies).withColumn("place", F.col("object_name").cast("int"))
+            rows.append(copied.join(places, "place").withColumn("object_name", F.col("name")).drop("place", "name"))
+        if not rows:
+            return spark.createDataFrame([], schemas.PAYMENT_FEED if entity == "payments" else schemas.ORDER_FEED)
+        return reduce(DataFrame.unionByName, rows)
 
     return Landing(feed_objects, feed("payments"), feed("orders"))
 
 
+def _visible_copies(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """Copy files to a new shared folder, named by their place in the list; the tasks do the copying."""
+    copies = new_work_dir(spark, "visible-files")
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (source, root), (target, to) = FileSystem.from_uri(folder), FileSystem.from_uri(copies)
+        target.create_dir(to, recursive=True)
+        for files in batches:
+            for place, name in files.itertuples(index=False):
+                copy_files(f"{root}/{name}", f"{to}/{place}", source, target)
+            yield files[["place"]]
+
+    (spark.createDataFrame(list(enumerate(names)), "place int, name string").repartition(len(names))
+     .mapInPandas(copy, "place int").write.format("noop").mode("overwrite").save())
+    return copies
+
+
+def _glob_escape(text: str) -> str:
+    return "".join("\\" + ch if ch in "{}[]*?\\" else ch for ch in text)
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

@@ -1,21 +1,16 @@
 """Structured Streaming over file-arrival notifications.
 
-Notifications land as files in a folder (one row per notification, the
-``feed_objects`` shape) and are read with the file stream source, in arrival
-order. Each micro-batch is handled by :class:`NotificationBatch` inside
-``foreachBatch``:
-
-1. route the batch's objects and keep those never handled before (an anti join
-   against the small ingest log, so repeated notifications do nothing);
-2. validate them whole and append accepted rows to staging, skipping any object a
-   crashed earlier attempt of the same batch already staged;
-3. optionally merge the batch's staged rows into the warehouse, insert-only,
-   checking every stored key (no lateness cut-off) and refresh the monthly
-   revenue table for the months the batch touched;
-4. record the handled objects in the ingest log last.
-
-Every step is idempotent, so the at-least-once replay of a batch after a restart
-neither loses nor repeats an object. Progress lives in the stream checkpoint.
+Notifications land as files in a folder (one row per notification, the ``feed_objects``
+shape) and are read with the file stream source, in arrival order. Each micro-batch
+
+1. stages the objects that it is the first to name. Of a folder of CSV files it opens these
+   and no others. The batch's number is part of the commit, so a replayed batch adds nothing;
+2. optionally merges what was staged into the warehouse, insert-only, however old its dates;
+3. optionally brings monthly revenue and provider totals up to date from the new payments.
+
+Every step is a commit that knows up to where it has read. A stream that stops between two
+steps therefore catches up with its next batch. Progress in the notifications lives in the
+stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -24,23 +19,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from churnlake import schemas
-from churnlake.functions.expressions import month_of
-from churnlake.operators import ingest, reports, warehouse
-from churnlake.plans import tables
-from churnlake.plans.tables import Layout, append, append_once, insert_new, path_exists, read_stored
+from churnlake.operators import reports
+from churnlake.plans import refresh
+from churnlake.plans.tables import Commit, Layout, read_stored, read_with_partition
 from churnlake.session import shared_dir
-
-INGEST_LOG = StructType([
-    StructField("object_name", StringType()),
-    StructField("entity", StringType()),
-    StructField("status", StringType()),
-    StructField("staged_rows", LongType()),
-    StructField("load_timestamp", TimestampType()),
-    StructField("batch_id", LongType()),
-])
+from churnlake.sources.feeds import CsvLanding, Landing
 
 
 def notification_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -50,181 +35,75 @@ def notification_stream(spark: SparkSession, folder: str, max_files_per_trigger:
             .parquet(folder))
 
 
-def _log_path(layout: Layout) -> str:
-    return f"{layout.root.rstrip('/')}/staging/ingest_log"
-
-
-def _monthly_path(layout: Layout) -> str:
-    return f"{layout.root.rstrip('/')}/reporting/monthly_revenue_versions"
-
-
-def read_ingest_log(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Every object the stream has handled, with its outcome."""
-    path = _log_path(layout)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], INGEST_LOG)
-    return spark.read.schema(INGEST_LOG).parquet(path)
-
-
-def _staged_objects(spark: SparkSession, layout: Layout, candidates: DataFrame) -> DataFrame | None:
-    parts = []
-    for name in ("stg_payments", "stg_orders", "feed_rejections"):
-        if path_exists(spark, layout.path(name)):
-            parts.append(read_stored(spark, layout, name).select("object_name")
-                         .join(candidates, "object_name", "left_semi"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
 @dataclass
 class NotificationBatch:
-    """The ``foreachBatch`` handler of the ingestion stream."""
+    """The ``foreachBatch`` handler of the ingestion stream, whose checkpoint gives it its name."""
 
-    payment_feed: DataFrame
-    order_feed: DataFrame
+    files: str | tuple[DataFrame, DataFrame]
     layout: Layout
+    stream: str
     merge_warehouse: bool = False
     monthly_revenue: bool = False
+    provider_totals: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        log = read_ingest_log(spark, self.layout).select("object_name")
-        fresh = batch.join(log, "object_name", "left_anti")
-        names = fresh.where(F.col("object_name").isNotNull()).select("object_name").distinct()
-        pay = self.payment_feed.join(names, "object_name", "left_semi")
-        ords = self.order_feed.join(names, "object_name", "left_semi")
-        verdicts = ingest.object_verdicts(fresh, pay, ords).checkpoint(eager=True)
-        if verdicts.isEmpty():
-            return
-        done = _staged_objects(spark, self.layout, verdicts.select("object_name"))
-        todo = verdicts if done is None else verdicts.join(done, "object_name", "left_anti")
-        stg_p = ingest.stage_payments(pay, todo)
-        stg_o = ingest.stage_orders(ords, todo)
-        append(stg_p, self.layout, "stg_payments")
-        append(stg_o, self.layout, "stg_orders")
-        # Rejections come last: they mark an object as handled, so its rows must be safe by then.
-        append_once(ingest.quarantine_rows(pay, ords, todo), self.layout, "quarantine_rows")
-        append(ingest.feed_rejections(todo), self.layout, "feed_rejections")
+        landing = CsvLanding(batch, self.files) if isinstance(self.files, str) else Landing(batch, *self.files)
+        with Commit(spark, self.layout, (self.stream, batch_id)) as commit:
+            if not commit.done:
+                refresh.stage_objects(commit, landing)
         if self.merge_warehouse:
-            self._merge(spark, verdicts, pay, ords, batch_id)
-        (verdicts.select("object_name", "entity", "status", "staged_rows", "load_timestamp",
-                         F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .coalesce(1).write.mode("append").parquet(_log_path(self.layout)))
-
-    def _merge(self, spark: SparkSession, verdicts: DataFrame, pay: DataFrame, ords: DataFrame,
-               batch_id: int) -> None:
-        """Insert-only merge of this batch's staged rows; every stored key is checked."""
-        stg_p = ingest.stage_payments(pay, verdicts)
-        stg_o = ingest.stage_orders(ords, verdicts)
-        insert_new(warehouse.dim_providers(stg_p, stg_o), self.layout, "dim_providers", "provider_id")
-        insert_new(warehouse.fact_payments(stg_p), self.layout, "fact_payments", "payment_id")
-        insert_new(warehouse.fact_orders(stg_o), self.layout, "fact_orders", "order_id")
+            refresh.refresh_warehouse(spark, self.layout)
         if self.monthly_revenue:
-            touched = [r[0] for r in stg_p.select(month_of("payment_date").alias("m")).distinct().collect()]
-            refresh_monthly_revenue(spark, self.layout, batch_id, touched)
-
-
-def refresh_monthly_revenue(spark: SparkSession, layout: Layout, batch_id: int, touched_months) -> None:
-    """Write version ``batch_id`` of the monthly revenue table.
-
-    Months the batch touched are recomputed from the fact table, reading only
-    their partitions; the other months are carried over from the previous
-    version. A replayed batch rewrites the same version with the same rows.
+            refresh_monthly_revenue(spark, self.layout)
+        if self.provider_totals:
+            add_provider_totals(spark, self.layout)
+
+
+def refresh_monthly_revenue(spark: SparkSession, layout: Layout) -> None:
+    """Compute anew the revenue of all months with payments added since the last time; others stay."""
+    with Commit(spark, layout) as commit:
+        new = read_with_partition(spark, layout, "fact_payments", after=commit.seen("monthly_revenue"))
+        months = [r[0] for r in new.select("payment_month").distinct().collect()]
+        commit.mark_seen("monthly_revenue")
+        if months:
+            facts = read_with_partition(spark, layout, "fact_payments").where(F.col("payment_month").isin(months))
+            commit.replace_partitions(reports.monthly_revenue(facts), "monthly_revenue", months)
+
+
+def add_provider_totals(spark: SparkSession, layout: Layout) -> None:
+    """Append the totals of the payments added since the last time, one row per provider among them."""
+    with Commit(spark, layout) as commit:
+        new = read_stored(spark, layout, "fact_payments", after=commit.seen("provider_total_changes"))
+        commit.append(reports.payment_totals(new), "provider_total_changes")
+        commit.mark_seen("provider_total_changes")
+
+
+def current_provider_totals(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Lifetime payment totals per provider, added up from all changes."""
+    money = lambda c: F.sum(c).cast("decimal(28,2)").alias(c)
+    return read_stored(spark, layout, "provider_total_changes").groupBy("provider_id").agg(
+        F.sum("payments_count").alias("payments_count"), money("revenue_total"), money("cost_total"),
+        money("profit_total"), F.min("first_payment_date").alias("first_payment_date"),
+        F.max("last_payment_date").alias("last_payment_date"))
+
+
+def run_ingest(spark: SparkSession, notifications_folder: str, files: str | tuple[DataFrame, DataFrame],
+               layout: Layout, checkpoint: str, max_files_per_trigger: int = 1, **steps: bool) -> None:
+    """Run the ingestion stream as a scheduled catch-up: handle every notification landed so
+    far, then stop. Run it again later with the same checkpoint to resume.
+
+    ``files`` is the landing folder of CSV files, or a table of payment rows and one of order
+    rows. ``steps`` are the optional steps of `NotificationBatch`.
     """
-    path = _monthly_path(layout)
-    previous = latest_monthly_revenue(spark, layout, before=batch_id)
-    if touched_months:
-        facts = read_stored_with_month(spark, layout).where(F.col("payment_month").isin(touched_months))
-        fresh = reports.monthly_revenue(facts.drop("payment_month"))
-        kept = previous.join(fresh.select("month"), "month", "left_anti") if previous is not None else None
-        current = fresh if kept is None else kept.unionByName(fresh)
-    else:
-        current = previous if previous is not None else reports.monthly_revenue(
-            read_stored(spark, layout, "fact_payments").where(F.lit(False)))
-    current.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
-
-
-def read_stored_with_month(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The stored payment fact with its month partition column, for partition pruning."""
-    spec = tables.TABLES["fact_payments"]
-    schema = StructType(list(spec.schema.fields) + [StructField("payment_month", schemas.DateType())])
-    return spark.read.schema(schema).parquet(layout.path("fact_payments"))
-
-
-def latest_monthly_revenue(spark: SparkSession, layout: Layout, before: int | None = None) -> DataFrame | None:
-    """The newest version of the monthly revenue table (older than ``before`` if given)."""
-    path = _monthly_path(layout)
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path)
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    top = versions.agg(F.max("version")).first()[0]
-    if top is None:
-        return None
-    return versions.where(F.col("version") == top).drop("version")
-
-
-def run_ingest(spark: SparkSession, notifications_folder: str, payment_feed: DataFrame,
-               order_feed: DataFrame, layout: Layout, checkpoint: str, merge_warehouse: bool = False,
-               monthly_revenue: bool = False, max_files_per_trigger: int = 1) -> None:
-    """Run the ingestion stream as a scheduled catch-up: handle every notification
-    landed so far, then stop. Run it again later with the same checkpoint to resume."""
-    tables.ensure_tables(spark, layout)
-    handler = NotificationBatch(payment_feed, order_feed, layout, merge_warehouse, monthly_revenue)
+    handler = NotificationBatch(files, layout, f"stream {checkpoint}", **steps)
     stream = notification_stream(spark, notifications_folder, max_files_per_trigger)
     (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
 def loaded_objects(spark: SparkSession, layout: Layout) -> DataFrame:
-    """One row per object the stream loaded: entity, rows appended, load time,
-    counted from the staging tables themselves."""
-    pay = read_stored(spark, layout, "stg_payments").select("object_name", "load_timestamp") \
-        .withColumn("entity", F.lit("payments"))
-    ords = read_stored(spark, layout, "stg_orders").select("object_name", "load_timestamp") \
-        .withColumn("entity", F.lit("orders"))
-    return (pay.unionByName(ords).groupBy("object_name", "entity")
-            .agg(F.count(F.lit(1)).alias("staged_rows"), F.min("load_timestamp").alias("load_timestamp")))
-
-
-def provider_totals_stream(spark: SparkSession, layout: Layout, checkpoint: str, changes_path: str) -> None:
-    """Keep lifetime payment totals per provider with Spark's stateful aggregation.
-
-    The stored payment fact is read as a file stream (each insert-only merge adds
-    files, each read exactly once through the checkpoint); totals per provider live
-    in the state store, and every micro-batch appends the providers it changed to a
-    change log. The current table is the newest change per provider.
-    """
-    spec = tables.TABLES["fact_payments"]
-    schema = StructType(list(spec.schema.fields) + [StructField("payment_month", schemas.DateType())])
-    facts = spark.readStream.schema(schema).parquet(layout.path("fact_payments"))
-    totals = (facts.groupBy("provider_id")
-              .agg(F.count("payment_id").alias("payments_count"),
-                   F.sum("total_amount").alias("revenue_total"),
-                   F.sum("cost_amount").alias("cost_total"),
-                   F.sum("profit_amount").alias("profit_total"),
-                   F.min("payment_date").alias("first_payment_date"),
-                   F.max("payment_date").alias("last_payment_date")))
-
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}"))
-
-    (totals.writeStream.outputMode("update").foreachBatch(write_changes)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-
-
-def current_provider_totals(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Newest totals per provider from the change log (latest batch wins)."""
-    changes = spark.read.parquet(changes_path)
-    cols = ["payments_count", "revenue_total", "cost_total", "profit_total",
-            "first_payment_date", "last_payment_date"]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return (changes.groupBy("provider_id").agg(latest.alias("_t"))
-            .select("provider_id", *[F.col(f"_t.{c}").alias(c) for c in cols]))
+    """One row per object the stream loaded: entity, rows appended and load time."""
+    return (read_stored(spark, layout, "handled_objects").where("status = 'loaded'")
+            .select("object_name", "entity", "staged_rows", "load_timestamp"))

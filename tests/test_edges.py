@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions import expressions as X
 from churnlake.operators import ingest, metrics, reports, snapshots, warehouse
-from churnlake.plans import tables
+from churnlake.plans import refresh, tables
 from churnlake.schemas import FEED_OBJECTS, ORDER_FEED, PAYMENT_FEED
 
 D = dt.date
@@ -210,12 +210,11 @@ def test_segment_margin_is_ratio_of_sums(spark):
 
 def test_empty_snapshot_replaces_old_rows(spark, tmp_path):
     layout = tables.Layout(str(tmp_path / "wh"))
-    tables.ensure_tables(spark, layout, ["ai_churn_training_data"])
-    schema = tables.read_stored(spark, layout, "ai_churn_training_data").schema
-    row = ("P_1", D(2025, 9, 30), 1, None, None, None, None, Decimal("0"), Decimal("0"), 0, 0, 0, TS)
-    other = ("P_1", D(2025, 8, 31), 1, None, None, None, None, Decimal("0"), Decimal("0"), 0, 0, 0, TS)
-    tables.replace_snapshot(spark.createDataFrame([row], schema), layout, "ai_churn_training_data", D(2025, 9, 30))
-    tables.replace_snapshot(spark.createDataFrame([other], schema), layout, "ai_churn_training_data", D(2025, 8, 31))
-    tables.replace_snapshot(spark.createDataFrame([], schema), layout, "ai_churn_training_data", D(2025, 9, 30))
+    schema = tables.TABLES["ai_churn_training_data"].schema
+    row = ("P_1", D(2025, 9, 30), 1, None, None, None, None, Decimal("0"), Decimal("0"), 0, 0, 0, TS, 90, None)
+    other = ("P_1", D(2025, 8, 31), *row[2:])
+    refresh.write_snapshots(spark, layout, spark.createDataFrame([row], schema), [D(2025, 9, 30)])
+    refresh.write_snapshots(spark, layout, spark.createDataFrame([other], schema), [D(2025, 8, 31)])
+    refresh.write_snapshots(spark, layout, spark.createDataFrame([], schema), [D(2025, 9, 30)])
     left = tables.read_stored(spark, layout, "ai_churn_training_data").collect()
     assert [r["snapshot_date"] for r in left] == [D(2025, 8, 31)]

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from churnlake.functions import expressions as ex
 from churnlake.operators import audits, ingest, snapshots
-from churnlake.plans import refresh
-from churnlake.plans.tables import Layout, read_stored
-from churnlake.sources.feeds import load_landing, read_csv_landing, read_feed_csv
+from churnlake.sources.feeds import read_csv_landing, read_feed_csv
 
 DAY = dt.date(2025, 1, 31)
 ORDERS = ("provider_id string, order_id string, order_date date, order_type string, "
@@ -47,15 +43,6 @@ def test_forward_labels_need_a_closed_window(spark):
     assert set(label(None).values()) == {"censored"}
 
 
-def test_backfill_empties_planned_snapshots_and_leaves_others(spark, tmp_path):
-    path, days = str(tmp_path / "training"), [dt.date(2025, m, 1) for m in (1, 2, 3)]
-    rows = spark.createDataFrame([(d, "P") for d in days], "snapshot_date date, provider_id string")
-    refresh.write_training_backfill(rows, path, days)
-    refresh.write_training_backfill(rows.where(F.col("snapshot_date") == days[0]), path, days[:2])
-    left = spark.read.schema("provider_id string, snapshot_date date").parquet(path).collect()
-    assert sorted(r.snapshot_date for r in left) == [days[0], days[2]]
-
-
 def test_csv_object_names_are_decoded(spark, tmp_path):
     folder = tmp_path / "a b"
     folder.mkdir()
@@ -67,17 +54,7 @@ def test_csv_object_names_are_decoded(spark, tmp_path):
 def test_files_of_the_other_feed_are_never_opened(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("provider_id,order_id,order_date,order_type\nP,O,2024-01-01,\"a\nb\"\n")
     (tmp_path / "notes.csv.gz").write_bytes(b"made up for the test: not a gzip file")
-    landing = read_csv_landing(spark, str(tmp_path), None)
+    names = spark.createDataFrame([("orders.csv",), ("notes.csv.gz",), ("gone_orders.csv",)], "object_name string")
+    landing = read_csv_landing(spark, str(tmp_path), names)
     assert [(r.order_id, r.order_type) for r in landing.order_feed.collect()] == [("O", "a\nb")]
     assert landing.payment_feed.collect() == []
-
-
-def test_crash_before_rejections_repeats_no_quarantined_row(spark, tiny, tmp_path, monkeypatch):
-    landing, layout = load_landing(spark, tiny), Layout(str(tmp_path))
-    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(ingest, "feed_rejections", lambda verdicts: 1 / 0)
-        refresh.stage_landing(spark, landing, layout)
-    refresh.stage_landing(spark, landing, layout)
-    kept = read_stored(spark, layout, "quarantine_rows").count()
-    rejected = read_stored(spark, layout, "feed_rejections").agg(F.sum("rows")).first()[0]
-    assert kept == rejected > 0
