@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # exactly yyyy-MM-dd
 AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"  # optional minus, digits, optional point and digits
 
-SHORT_AMOUNT = 20  # shorter text has at most 18 fractional digits, which decimal(38,18) holds
+SHORT_AMOUNT = 20  # shorter text is cast as it is
 
 
 def _col(c) -> Column:
@@ -45,22 +45,22 @@ def route_entity(name) -> Column:
 def parse_iso_date(text) -> Column:
     """DATE of a text written exactly ``yyyy-MM-dd`` that names a real day, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_TEXT), t.try_cast("date"))
 
 
-def to_money(text) -> Column:
+def to_money(text, checked: bool = False) -> Column:
     """Exact decimal value of amount text, rounded to cents, halves away from zero.
 
     Short text is rounded as it is. Rounding to two places depends only on the first three
     fractional digits, so longer text is cut there before the cast; that keeps the result
     exact for any number of digits. NULL, text that is not a plain decimal and amounts from
-    10^16 on give NULL.
+    10^16 on give NULL. ``checked`` text is known to be a plain decimal and not tested again.
     """
     t = _col(text)
     fraction = F.substring(F.substring_index(t, ".", -1), 1, 3)
     cut = F.when(F.instr(t, ".") > 0, F.concat(F.substring_index(t, ".", 1), F.lit("."), fraction)).otherwise(t)
-    exact = F.when(F.length(t) < SHORT_AMOUNT, t.try_cast("decimal(38,18)")).otherwise(cut.try_cast("decimal(38,18)"))
-    return F.when(t.rlike(AMOUNT_TEXT), exact.try_cast("decimal(18,2)"))
+    money = F.when(F.length(t) < SHORT_AMOUNT, t).otherwise(cut).try_cast("decimal(18,2)")
+    return money if checked else F.when(t.rlike(AMOUNT_TEXT), money)
 
 
 def amount_is_bad(text) -> Column:

@@ -149,15 +149,16 @@ def object_verdicts(feed_objects: DataFrame, payment_feed: DataFrame, order_feed
 def stage_payments(payment_feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of loaded payment objects, amounts rounded to cents, stamped with the load time.
 
-    Keys stay as given and repeated lines are kept: staging is an append-only log.
+    Keys stay as given and repeated lines are kept: staging is an append-only log. Validation
+    has checked every date and amount of these objects.
     """
     loaded = verdicts.where((F.col("entity") == "payments") & (F.col("status") == "loaded")) \
         .select("object_name", "load_timestamp")
     rows = payment_feed.join(loaded, "object_name", "inner")
     return rows.select(
         "payment_id", "provider_id",
-        F.try_to_date("payment_date", "yyyy-MM-dd").alias("payment_date"),
-        *[to_money(c).alias(c) for c in schemas.AMOUNTS],
+        F.col("payment_date").try_cast("date").alias("payment_date"),
+        *[to_money(c, checked=True).alias(c) for c in schemas.AMOUNTS],
         "load_timestamp", "object_name")
 
 
@@ -168,7 +169,7 @@ def stage_orders(order_feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = order_feed.join(loaded, "object_name", "inner")
     return rows.select(
         "provider_id", "order_id",
-        F.try_to_date("order_date", "yyyy-MM-dd").alias("order_date"),
+        F.col("order_date").try_cast("date").alias("order_date"),
         "order_type",
         cycle_months("order_type").alias("subscription_cycle_months"),
         "load_timestamp", "object_name")

@@ -48,7 +48,8 @@ class Warehouse:
     def keep(self, report: DataFrame, table: str) -> DataFrame:
         """Replace a report table in full and read it back."""
         with Commit(self.spark, self.layout) as commit:
-            return commit.replace(report, table).select(report.columns)
+            commit.replace(report, table)
+            return commit.written(table).select(report.columns)
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -20,6 +20,7 @@ import json
 import math
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from churnlake.session import stored
 
 KEY_BUCKETS = 64
 FILE_BYTES = 128 << 20
+KNOWN_SCANS = 16  # file lists the driver remembers
 # Tables that take over the new rows of others, and know from which commit on rows are new.
 READERS = {
     "stg_payments": ("fact_payments", "dim_providers"),
@@ -170,11 +172,16 @@ class Commit:
         """Record that ``reader`` has taken over everything there was when this commit began."""
         self.content["batches"][reader] = self.number
 
-    def append(self, df: DataFrame, table: str) -> DataFrame:
-        """Add rows to a table in its layout; returns them as written."""
-        return self._write(_laid_out(df.select(*TABLES[table].schema.fieldNames()), TABLES[table]), table)
+    def written(self, table: str) -> DataFrame:
+        """The rows that this commit has added to a table so far, as stored."""
+        entries = self.content["tables"].get(table, [])
+        return _scan(self.spark, self.layout, table, [e for e in entries if e["number"] > self.number])
+
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a table in its layout."""
+        self._write(_laid_out(df.select(*TABLES[table].schema.fieldNames()), TABLES[table]), table)
 
-    def _write(self, out: DataFrame, table: str, number: int | None = None) -> DataFrame:
+    def _write(self, out: DataFrame, table: str, number: int | None = None) -> None:
         spec, path = TABLES[table], self.layout.path(table)
         version = f"v{self.number + 1}-{uuid.uuid4().hex[:8]}"
         writer = out.write.partitionBy(spec.partition_col) if spec.partition_col else out.write
@@ -187,12 +194,11 @@ class Commit:
                  "number": self.number + 1 if number is None else number}
         if partitions != []:
             entries.append(entry)
-        return _scan(self.spark, self.layout, table, [entry] if partitions != [] else [])
 
-    def replace(self, df: DataFrame, table: str) -> DataFrame:
-        """Rebuild a table in full; returns its rows as written."""
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Rebuild a table in full."""
         self.content["tables"][table] = []
-        return self.append(df, table)
+        self.append(df, table)
 
     def replace_partitions(self, df: DataFrame, table: str, values) -> None:
         """Replace exactly the partitions ``values``, also those for which ``df`` has no row."""
@@ -249,8 +255,14 @@ def _scan(spark: SparkSession, layout: Layout, table: str, entries: list[dict])
         paths += [folder] if entry["whole"] else [f"{folder}/{spec.partition_col}={p}" for p in entry["partitions"]]
     if not paths:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
-            .option("basePath", path).parquet(*paths).select(*schema.fieldNames()))
+    return _files(spark, table, path, tuple(paths)).select(*schema.fieldNames())
+
+
+@lru_cache(maxsize=KNOWN_SCANS)
+def _files(spark: SparkSession, table: str, path: str, folders: tuple[str, ...]) -> DataFrame:
+    """Scan folders of a table. Versions never change, so their files are listed once and remembered."""
+    schema = StructType([*_stored_schema(TABLES[table]).fields, StructField("version", StringType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def read_with_partition(spark: SparkSession, layout: Layout, table: str, after: int = -1) -> DataFrame:
@@ -305,7 +317,8 @@ def insert_new(commit: Commit, source: DataFrame, table: str, key: str, keys_tab
             touched = [r[0] for r in source.select(_bucket(key)).distinct().collect()]
             known = known.where(F.col("bucket").isin(touched))
         source = source.join(known.select(key).join(source.select(key), key, "left_semi"), key, "left_anti")
-    added = commit.append(source, table)
+    commit.append(source, table)
+    added = commit.written(table)
     if keys_table:
         commit.append(added.select(key, _bucket(key).alias("bucket")), keys_table)
     return added

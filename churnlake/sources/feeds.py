@@ -61,10 +61,10 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 def load_landing(spark: SparkSession, root: str) -> Landing:
     """Read the notification log, both feeds and the snapshot plan under ``root``."""
     return Landing(
-        feed_objects=read_table(spark, root, "feed_objects"),
-        payment_feed=read_table(spark, root, "payment_feed"),
-        order_feed=read_table(spark, root, "order_feed"),
-        snapshot_plan=read_table(spark, root, "snapshot_plan"),
+        feed_objects=read_table(spark, root, "feed_objects", schemas.FEED_OBJECTS),
+        payment_feed=read_table(spark, root, "payment_feed", schemas.PAYMENT_FEED),
+        order_feed=read_table(spark, root, "order_feed", schemas.ORDER_FEED),
+        snapshot_plan=read_table(spark, root, "snapshot_plan", schemas.SNAPSHOT_PLAN),
     )
 
 
