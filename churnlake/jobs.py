@@ -9,22 +9,18 @@ explicit parameter so results are reproducible.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.functions.expressions import ratio9
 from churnlake.operators import approx, audits, churn_model, ingest, lifecycle, metrics, reports, snapshots, warehouse
 from churnlake.plans import refresh, tables
 from churnlake.plans.pipeline import Warehouse, build
-from churnlake.plans.tables import Layout
+from churnlake.plans.tables import Commit, Layout
 from churnlake.session import new_work_dir, stored
 from churnlake.sources.feeds import load_landing
 
-log = logging.getLogger(__name__)
-
 AS_OF = dt.date(2026, 6, 30)
 SNAPSHOT = dt.date(2025, 9, 30)
 CHURN_WINDOW_DAYS = 90
@@ -373,12 +369,7 @@ def label_status_counts(spark: SparkSession, root: str,
 
 def churn_rate_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Forward-label churn rate by snapshot and last cycle length."""
-    rows = backfill_forward_labels(spark, root)
-    keys = ["snapshot_date", "churn_window_days", "observation_end", "last_cycle_months"]
-    return (rows.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("labelled"),
-                 F.count_if(F.col("churn_label") == 1).alias("churned"))
-            .withColumn("churn_rate", ratio9("churned", "labelled")))
+    return snapshots.churn_rates(backfill_forward_labels(spark, root))
 
 
 # ------------------------------------------------------------------ churn model
@@ -406,18 +397,18 @@ def churn_scores(spark: SparkSession, root: str, snapshot_date=SCORING_SNAPSHOT,
 
 
 def churn_model_backtest(spark: SparkSession, root: str, train_until=dt.date(2024, 6, 30),
-                         test_from=dt.date(2025, 6, 30)) -> DataFrame:
+                         test_from=dt.date(2025, 6, 30), layout: Layout | None = None) -> DataFrame:
     """Predictions for late snapshots by a model of early ones, next to what happened.
 
     All training labels were known before the first test snapshot. The quality of each test
-    snapshot is logged.
+    snapshot goes to the table ``churn_model_quality`` of ``layout``, by default a new one.
     """
     rows = _open_outcomes(spark, root)
     model = churn_model.train(rows.where(F.col("snapshot_date") <= F.lit(train_until)))
     scored = stored(churn_model.score(rows.where(F.col("snapshot_date") >= F.lit(test_from)), model, "churn_label"),
                     "backtest")
-    for r in churn_model.quality_by_snapshot(scored).orderBy("snapshot_date").collect():
-        log.info("%s: %d rows, area under ROC %s, log loss %.4f", r.snapshot_date, r.rows, r.area_under_roc, r.log_loss)
+    with Commit(spark, layout or _scratch_layout(spark, "backtest-quality")) as commit:
+        commit.replace(churn_model.quality_by_snapshot(scored), "churn_model_quality")
     return scored
 
 

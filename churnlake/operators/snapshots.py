@@ -470,3 +470,10 @@ def label_status_counts(dim: DataFrame, fact_orders: DataFrame, snapshots: DataF
                 .where(F.col("providers") > 0))
     return (anchored.select(*keys, "label_kind", "status", "providers")
             .unionByName(no_order))
+
+
+def churn_rates(labelled: DataFrame) -> DataFrame:
+    """Share of churned rows by snapshot, its parameters and last cycle length."""
+    return (labelled.groupBy("snapshot_date", "churn_window_days", "observation_end", "last_cycle_months")
+            .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("churn_label") == 1).alias("churned"))
+            .withColumn("churn_rate", ratio9("churned", "labelled")))

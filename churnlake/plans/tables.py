@@ -84,6 +84,7 @@ TABLES = {
                                         "snapshot_date", None),
     "ai_churn_scoring_data": TableSpec("ai_churn", "ai_churn_scoring_data", schemas.AI_CHURN_SCORING,
                                        "snapshot_date", None),
+    "churn_model_quality": TableSpec("ai_churn", "churn_model_quality", schemas.MODEL_QUALITY, cluster_col=None),
 }
 
 

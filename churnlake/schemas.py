@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     BinaryType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -280,3 +281,11 @@ ORDER_DAYS = _fields([
 ])
 
 SERVED_FEATURES = StructType([f for f in AI_CHURN_SCORING.fields if f.name != "feature_generation_timestamp"])
+
+# How well a churn model ranked and predicted the outcomes of snapshots it had not seen.
+MODEL_QUALITY = _fields([
+    ("snapshot_date", DateType()),
+    ("rows", LongType()),
+    ("area_under_roc", DoubleType()),
+    ("log_loss", DoubleType()),
+])

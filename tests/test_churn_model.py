@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
 from churnlake import jobs
 from churnlake.operators import churn_model
+from churnlake.plans.tables import Layout, read_stored
 from tests.conftest import data_dir
 
 
-def test_backtest_beats_the_base_rate(spark):
-    scored = jobs.churn_model_backtest(spark, str(data_dir() / "sf0.01"))
+def test_backtest_beats_the_base_rate(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    scored = jobs.churn_model_backtest(spark, str(data_dir() / "sf0.01"), layout=layout)
     rows = scored.toPandas()
     assert not rows.duplicated(["provider_id", "snapshot_date"]).any()
     assert rows["churn_probability"].between(0, 1).all()
-    for r in churn_model.quality_by_snapshot(scored).collect():
+    quality = read_stored(spark, layout, "churn_model_quality").collect()
+    assert {r.snapshot_date for r in quality} == set(rows["snapshot_date"])
+    share = rows["churn_label"].mean()
+    constant = -(share * math.log(share) + (1 - share) * math.log(1 - share))
+    assert sum(r.log_loss * r.rows for r in quality) / len(rows) < constant
+    for r in quality:
         one = rows[rows["snapshot_date"] == r.snapshot_date]
         churned, stayed = (one.loc[one["churn_label"] == k, "churn_probability"].to_numpy() for k in (1, 0))
         won = (churned[:, None] > stayed).sum() + (churned[:, None] == stayed).sum() / 2
