@@ -26,6 +26,7 @@ from churnlake.llm.storage import map_texts, stored
 SEED = 42
 WORDS_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
+CELL_ROWS = 200_000
 COORDINATES = 8
 DENSE = 4  # coordinates compared for all pairs at once, before only survivors are looked at
 
@@ -119,20 +120,35 @@ def _link_cell(max_bits: int):
     return run
 
 
-def near_fingerprints(unique: DataFrame, max_bits: int, max_pivots: int = 1 << 16) -> DataFrame:
+def _in_blocks(dealt: DataFrame, cell_rows: int) -> DataFrame:
+    """Split every cell of more than ``cell_rows`` into blocks; ``low`` and ``high`` name each pair of blocks.
+
+    A row goes to all pairs that its block takes part in, so any two rows of a cell still meet.
+    """
+    blocks = dealt.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
+    paired = dealt.join(blocks, "cell").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return paired.select(*dealt.columns, F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
+
+
+def near_fingerprints(unique: DataFrame, max_bits: int, max_pivots: int = 1 << 16,
+                      cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes whose fingerprints differ in at most ``max_bits``.
 
     ``unique(fp, node)`` holds each fingerprint once. The number of pivots grows with the
     square root of the table, which keeps both the table of distances and the cells small;
-    ``max_pivots`` bounds what is sent to every task and never what is found.
+    ``max_pivots`` bounds what is sent to every task and ``cell_rows`` what one task compares;
+    neither changes what is found.
     """
     count = min(max_pivots, math.ceil(4 * math.sqrt(unique.count())))
     pivots = np.array([r.fp for r in unique.orderBy(F.xxhash64("fp"), "fp").limit(count).select("fp").collect()],
                       np.int64).view(np.uint64)
     if not len(pivots):
         return unique.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    dealt = unique.mapInPandas(_deal(pivots, max_bits), "cell int, fp long, node long, far short, coordinates long, home boolean")
-    return dealt.groupBy("cell").applyInPandas(_link_cell(max_bits), "a long, b long")
+    dealt = stored(unique.mapInPandas(
+        _deal(pivots, max_bits), "cell int, fp long, node long, far short, coordinates long, home boolean"), "pivot-cells")
+    return (_in_blocks(dealt, cell_rows).groupBy("cell", "low", "high")
+            .applyInPandas(_link_cell(max_bits), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",

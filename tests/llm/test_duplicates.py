@@ -91,13 +91,14 @@ def test_near_duplicates(spark, bits):
     assert simhash.near_duplicates(docs.limit(0), 3, bits).collect() == []
 
 
-def test_all_close_fingerprints_are_found(spark):
+@pytest.mark.parametrize("cell_rows", [simhash.CELL_ROWS, 30])
+def test_all_close_fingerprints_are_found(spark, cell_rows):
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 63, 500)
     flips = [int(b) ^ (1 << int(i)) ^ (1 << int(j)) for b in base for i, j in rng.integers(0, 63, (3, 2))]
     prints = sorted({*map(int, base), *flips})
     unique = spark.createDataFrame([(p, k) for k, p in enumerate(prints)], "fp long, node long")
-    found = dict(connected_components(simhash.near_fingerprints(unique, 2)).collect())
+    found = dict(connected_components(simhash.near_fingerprints(unique, 2, cell_rows=cell_rows)).collect())
     groups = smallest_reachable(list(range(len(prints))), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     linked = {n: g for n, g in groups.items() if list(groups.values()).count(g) > 1}
     assert found == linked
