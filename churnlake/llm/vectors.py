@@ -4,6 +4,9 @@ Equal vectors are first reduced to one. The rest is dealt into tiles around pivo
 and tiles too far apart to hold a link are never paired. In a pair of tiles, the product of
 the int8 vectors plus the largest possible quantisation error rules most pairs out; only
 the others have their cosine computed in double precision.
+
+A tile is one row of a stored table, and its pairs are made by joining that table with itself.
+Tasks read the tiles they pair from storage, so no vector is copied once for every partner tile.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ from churnlake.llm.storage import stored
 THRESHOLD = 0.9
 TILE = 4096
 PAIRS_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 256
+TILE_PAIRS_AT_ONCE = 4  # handed to a worker together
 ROUNDING = 1e-6
+PACKED = "pivot int, cut int, reach double, centre array<double>, nodes binary, copies binary, vectors binary"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,76 +51,107 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tup
     up to a thousand dimensions; beyond that `ROUNDING` covers the difference.
     """
     (qa, step_a, err_a), (qb, step_b, err_b) = quantised(a), quantised(b)
-    product = qa.astype(np.float32) @ qb.astype(np.float32).T
-    product *= step_a.astype(np.float32)[:, None]
-    product *= step_b.astype(np.float32)[None, :]
-    least = threshold - ROUNDING - err_b - (1 + err_b) * err_a.max()
-    left, right = np.nonzero(product >= least.astype(np.float32)[None, :])
-    close = product[left, right] >= threshold - ROUNDING - err_a[left] - err_b[right] - err_a[left] * err_b[right]
-    left, right = left[close], right[close]
-    for at in range(0, len(left), PAIRS_AT_ONCE):
-        i, j = left[at:at + PAIRS_AT_ONCE], right[at:at + PAIRS_AT_ONCE]
-        linked = np.einsum("nd,nd->n", a[i], b[j]) >= threshold
-        yield i[linked], j[linked]
+    qb, step_b = qb.astype(np.float32).T, step_b.astype(np.float32)
+    for top in range(0, len(a), ROWS_AT_ONCE):
+        strip = slice(top, top + ROWS_AT_ONCE)
+        product = qa[strip].astype(np.float32) @ qb
+        product *= step_a[strip].astype(np.float32)[:, None]
+        product *= step_b[None, :]
+        least = threshold - ROUNDING - err_b - (1 + err_b) * err_a[strip].max()
+        left, right = np.nonzero(product >= least.astype(np.float32)[None, :])
+        err = err_a[strip][left]
+        close = product[left, right] >= threshold - ROUNDING - err - err_b[right] - err * err_b[right]
+        left, right = left[close] + top, right[close]
+        for at in range(0, len(left), PAIRS_AT_ONCE):
+            i, j = left[at:at + PAIRS_AT_ONCE], right[at:at + PAIRS_AT_ONCE]
+            linked = np.einsum("nd,nd->n", a[i], b[j]) >= threshold
+            yield i[linked], j[linked]
+
+
+def _tile_links(ids_a: np.ndarray, n_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, n_b: np.ndarray, b: np.ndarray,
+                same: bool, threshold: float) -> pd.DataFrame:
+    """The linked nodes of two tiles, with their numbers of links and the smallest node each is connected with."""
+    links_a, links_b = np.zeros(len(a)), np.zeros(len(b))
+    left, right = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for i, j in linked_pairs(a, b, threshold):
+        if same:
+            i, j = i[i != j], j[i != j]
+        else:
+            links_b += np.bincount(j, n_a[i], len(b))
+        links_a += np.bincount(i, n_b[j], len(a))
+        left, right = star_links(np.concatenate([left, ids_a[i]]), np.concatenate([right, ids_b[j]]))
+    found = pd.DataFrame({"node": np.concatenate([ids_a, ids_b]),
+                          "links": np.concatenate([links_a, links_b]).astype(np.int64)})
+    found = found[found["links"] > 0]
+    root = dict(zip(left.tolist(), right.tolist()))
+    return found.assign(root=[root.get(node, node) for node in found["node"].tolist()])
 
 
 def _link_tiles(threshold: float):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [part for _, part in rows.groupby("tile")]
-        one, two = parts[0], parts[-1]
-        a, b = (_unit(np.stack(part["vec"].to_numpy()).astype(np.float64)) for part in (one, two))
-        (ids_a, n_a), (ids_b, n_b) = ((p["node"].to_numpy(), p["copies"].to_numpy()) for p in (one, two))
-        links_a, links_b = np.zeros(len(a)), np.zeros(len(b))
-        left, right = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(parts) == 2 or rows["alone"].iloc[0]:
-            for i, j in linked_pairs(a, b, threshold):
-                if one is two:
-                    i, j = i[i != j], j[i != j]
-                else:
-                    links_b += np.bincount(j, n_a[i], len(b))
-                links_a += np.bincount(i, n_b[j], len(a))
-                left, right = star_links(np.concatenate([left, ids_a[i]]), np.concatenate([right, ids_b[j]]))
-        found = pd.DataFrame({"node": ids_a, "links": links_a.astype(np.int64)})
-        if one is not two:
-            found = pd.concat([found, pd.DataFrame({"node": ids_b, "links": links_b.astype(np.int64)})])
-        found = found[found["links"] > 0]
-        root = dict(zip(left.tolist(), right.tolist()))
-        return found.assign(root=[root.get(node, node) for node in found["node"].tolist()])
+    def unpacked(nodes: bytes, copies: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = np.frombuffer(nodes, np.int64)
+        return ids, np.frombuffer(copies, np.int64), _unit(
+            np.frombuffer(vectors, np.float32).reshape(len(ids), -1).astype(np.float64))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            for same, *tiles in pairs.itertuples(index=False):
+                yield _tile_links(*unpacked(*tiles[:3]), *unpacked(*tiles[3:]), same, threshold)
 
     return run
 
 
-def _tiles(classes: DataFrame, rows: int, dims: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Each class once for every pair of tiles that it takes part in."""
+def _tiles(classes: DataFrame, rows: int, tile_rows: int) -> DataFrame:
+    """All classes packed into tiles, one row each, with the tile's pivot and its greatest angle to it."""
     few = classes.orderBy(F.xxhash64("node"), "node").limit(math.ceil(rows / tile_rows)).select("vec").collect()
     pivots = _unit(np.array([r.vec for r in few], np.float64))
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            cosine = _unit(np.stack(part["vec"].to_numpy()).astype(np.float64)) @ pivots.T
-            yield part.assign(pivot=cosine.argmax(axis=1), angle=np.arccos(np.clip(cosine.max(axis=1), -1, 1)))
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at:at + ROWS_AT_ONCE]
+                cosine = _unit(np.stack(part["vec"].to_numpy()).astype(np.float64)) @ pivots.T
+                yield part.assign(pivot=cosine.argmax(axis=1), angle=np.arccos(np.clip(cosine.max(axis=1), -1, 1)))
+
+    def pack(tile: pd.DataFrame) -> pd.DataFrame:
+        pivot = tile["pivot"].iloc[0]
+        return pd.DataFrame({
+            "pivot": [pivot], "cut": tile["cut"].iloc[:1].to_numpy(), "reach": [tile["angle"].max()],
+            "centre": [pivots[pivot]], "nodes": [tile["node"].to_numpy(np.int64).tobytes()],
+            "copies": [tile["copies"].to_numpy(np.int64).tobytes()],
+            "vectors": [np.stack(tile["vec"].to_numpy()).astype(np.float32).tobytes()]})
 
     dealt = stored(classes.mapInPandas(nearest, "node long, copies long, vec array<float>, pivot int, angle double"),
-                   "vector-tiles")
-    sizes = {r["pivot"]: r["count"] for r in dealt.groupBy("pivot").count().collect()}
-    cuts = F.create_map(*[F.lit(x) for p, n in sizes.items() for x in (p, math.ceil(n / tile_rows))])
-    dealt = dealt.withColumn("cut", F.pmod(F.xxhash64("node"), cuts[F.col("pivot")]).cast("int"))
-    tiles = dealt.groupBy("pivot", "cut").agg(F.max("angle").alias("reach")).orderBy("pivot", "cut").collect()
-    number = {(t["pivot"], t["cut"]): k for k, t in enumerate(tiles)}
-    at, reach = np.array([t["pivot"] for t in tiles]), np.array([t["reach"] for t in tiles])
-    apart = np.arccos(np.clip(pivots @ pivots.T, -1, 1))
-
-    def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            own = [number[k] for k in zip(part["pivot"].tolist(), part["cut"].tolist())]
-            near = {k: np.flatnonzero(apart[at[k], at] - reach[k] - reach <= math.acos(threshold) + ROUNDING)
-                    for k in set(own)}
-            part = part.assign(tile=own, other=[near[k] for k in own]).explode("other")
-            low, high = part[["tile", "other"]].min(axis=1), part[["tile", "other"]].max(axis=1)
-            yield part.assign(low=low, high=high, alone=low == high)[
-                ["low", "high", "alone", "tile", "node", "copies", "vec"]].astype({"low": int, "high": int})
-
-    return dealt.mapInPandas(partners, "low int, high int, alone boolean, tile int, node long, copies long, vec array<float>")
+                   "vector-pivots")
+    cuts = dealt.groupBy("pivot").agg(F.ceil(F.count("*") / tile_rows).alias("cuts"))
+    dealt = dealt.join(F.broadcast(cuts), "pivot").withColumn(
+        "cut", F.pmod(F.xxhash64("node"), "cuts").cast("int")).drop("cuts")
+    # As many files as tasks run at once, so that the pairs of tiles spread over all of them.
+    files = max(2, classes.sparkSession.sparkContext.defaultParallelism)
+    return stored(dealt.repartition(files, "pivot", "cut").groupBy("pivot", "cut").applyInPandas(pack, PACKED),
+                  "vector-tiles")
+
+
+def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Every two tiles that may hold a link, and every tile with itself, once."""
+    a, b = (tiles.select([F.col(c).alias(f"{c}_{side}") for c in tiles.columns]) for side in "ab")
+    one, two = F.struct("pivot_a", "cut_a"), F.struct("pivot_b", "cut_b")
+    cosine = F.aggregate(F.zip_with("centre_a", "centre_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    apart = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+    near = apart - F.col("reach_a") - F.col("reach_b") <= math.acos(threshold) + ROUNDING
+    return a.join(b, (one <= two) & near).select(
+        (one == two).alias("same"), *[f"{c}_{side}" for side in "ab" for c in ("nodes", "copies", "vectors")])
+
+
+def _stored_links(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The links in all pairs of tiles. Pairs are large rows, so workers get few of them at a time."""
+    conf, key = pairs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, TILE_PAIRS_AT_ONCE)
+    try:
+        return stored(pairs.mapInPandas(_link_tiles(threshold), "node long, links long, root long"), "vector-links")
+    finally:
+        conf.set(key, before)
 
 
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -124,7 +161,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     Two vectors of the same length are linked when their cosine is at least ``threshold``.
     Vectors that are null, empty or zero, or hold null or non-finite components, have no
     links. ``component_id`` is the smallest id reachable; the row that has it is ``kept``.
-    The driver holds one pivot and one tile entry for each ``tile_rows`` distinct vectors.
+    The driver holds one pivot for each ``tile_rows`` distinct vectors.
     Other columns are ignored.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -134,14 +171,12 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
                      .select("node", "copies", "vec"), "vector-classes")
     pairs = None
     for dims, count in classes.groupBy(F.size("vec")).count().collect():
-        same = classes.where(F.size("vec") == dims)
-        found = _tiles(same, count, dims, threshold, tile_rows).groupBy("low", "high").applyInPandas(
-            _link_tiles(threshold), "node long, links long, root long")
+        found = _tile_pairs(_tiles(classes.where(F.size("vec") == dims), count, tile_rows), threshold)
         pairs = found if pairs is None else pairs.union(found)
     if pairs is None:
         return table.select(F.col(id_col), F.lit(0).cast("long").alias("n_links"),
                             F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
-    pairs = stored(pairs, "vector-links")
+    pairs = _stored_links(pairs, threshold)
     links = pairs.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(pairs.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = (classes.join(links, "node", "left").join(groups, "node", "left")

@@ -125,3 +125,12 @@ def test_near_vectors(spark):
         group = groups.get(row.vec_id, row.vec_id)
         assert tuple(row) == (row.vec_id, links, group, group == row.vec_id)
     assert vectors.near_vectors(table.limit(0)).collect() == []
+
+
+def test_tiles_hold_every_vector_once(spark):
+    rng = np.random.default_rng(6)
+    classes = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(rng.normal(size=(200, 3)))],
+                                    "node long, copies long, vec array<float>")
+    tiles = vectors._tiles(classes, 200, 32).collect()
+    assert len(tiles) >= 200 / 32
+    assert sorted(n for t in tiles for n in np.frombuffer(t.nodes, np.int64)) == list(range(200))
