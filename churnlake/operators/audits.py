@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake import schemas
 from churnlake.functions.expressions import cycle_months, month_of
 
 
@@ -79,27 +80,22 @@ def _n_distinct_with_null(col: str) -> F.Column:
 def resent_payment_conflicts(stg_payments: DataFrame, fact_payments: DataFrame) -> DataFrame:
     """Payment ids staged in two or more distinct versions, with what the fact kept.
 
-    A version is (provider, date, five amounts) with NULL equal to NULL; per id the
-    versions are first reduced map-side, so a massively resent id stays cheap.
+    A version is (provider, date, five amounts) with NULL equal to NULL. Most ids are staged
+    once, so versions are compared only for ids that were staged again.
     """
-    version_cols = ["provider_id", "payment_date", "copay_amount", "insurance_amount",
-                    "total_amount", "cost_amount", "profit_amount"]
-    per_version = (stg_payments.groupBy("payment_id", *version_cols)
-                   .agg(F.count(F.lit(1)).alias("_copies"),
-                        F.min("load_timestamp").alias("_first"),
-                        F.max("load_timestamp").alias("_last")))
-    per_id = (per_version.groupBy("payment_id")
-              .agg(F.sum("_copies").cast("bigint").alias("copies"),
-                   F.count(F.lit(1)).alias("versions"),
-                   F.min("_first").alias("first_load_timestamp"),
-                   F.max("_last").alias("last_load_timestamp"),
+    version = F.struct("provider_id", "payment_date", *schemas.AMOUNTS)
+    again = stg_payments.groupBy(F.col("payment_id").alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1")
+    per_id = (stg_payments.join(again, F.col("payment_id").eqNullSafe(F.col("_id")), "left_semi").groupBy("payment_id")
+              .agg(F.count("*").alias("copies"),
+                   F.count_distinct(version).alias("versions"),
+                   F.count_distinct("object_name").alias("objects"),
+                   F.min("load_timestamp").alias("first_load_timestamp"),
+                   F.max("load_timestamp").alias("last_load_timestamp"),
                    (F.count_distinct("payment_date") > 1).alias("date_changed"),
                    (_n_distinct_with_null("total_amount") > 1).alias("total_changed"))
               .where(F.col("versions") >= 2))
-    objects = (stg_payments.join(per_id.select("payment_id"), "payment_id", "left_semi")
-               .groupBy("payment_id").agg(F.count_distinct("object_name").alias("objects")))
     kept = fact_payments.select("payment_id", F.col("total_amount").alias("kept_total_amount"))
-    return (per_id.join(objects, "payment_id", "left").join(kept, "payment_id", "left")
+    return (per_id.join(kept, "payment_id", "left")
             .select("payment_id", "copies", "versions", "objects", "first_load_timestamp",
                     "last_load_timestamp", "date_changed", "total_changed", "kept_total_amount"))
 

@@ -58,3 +58,20 @@ def test_files_of_the_other_feed_are_never_opened(spark, tmp_path):
     landing = read_csv_landing(spark, str(tmp_path), names)
     assert [(r.order_id, r.order_type) for r in landing.order_feed.collect()] == [("O", "a\nb")]
     assert landing.payment_feed.collect() == []
+
+
+def test_resent_payments_are_compared_in_one_pass(spark):
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    staged = [("once", day, 1, "a"), ("same", day, 2, "a"), ("same", day, 2, "b"),
+              ("moved", day, 3, "a"), ("moved", other, 3, "b"), ("moved", other, 3, "b"), ("blank", day, None, "a"),
+              ("blank", day, 4, "a")]
+    rows = [(i, "p", d, None, None, t, None, None, dt.datetime(2025, 2, 1), o) for i, d, t, o in staged]
+    staging = spark.createDataFrame(rows, "payment_id string, provider_id string, payment_date date, copay_amount int, "
+                                          "insurance_amount int, total_amount int, cost_amount int, profit_amount int, "
+                                          "load_timestamp timestamp, object_name string")
+    facts = spark.createDataFrame([("moved", 3)], "payment_id string, total_amount int")
+    found = audits.resent_payment_conflicts(staging, facts)
+    assert {(r.payment_id, r.copies, r.versions, r.objects, r.date_changed, r.total_changed, r.kept_total_amount)
+            for r in found.collect()} == {("moved", 3, 2, 2, True, False, 3), ("blank", 2, 2, 1, False, True, None)}
+    # The staging log is read to find ids staged again, and once more for their rows.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 3
