@@ -9,6 +9,7 @@ import pytest
 
 from churnlake import jobs
 from churnlake.operators import churn_model
+from churnlake.plans import refresh
 from churnlake.plans.tables import Layout, read_stored
 from tests.conftest import data_dir
 
@@ -36,3 +37,10 @@ def test_scores_without_a_model(spark):
     rows = spark.createDataFrame([("p", dt.date(2025, 1, 31))], "provider_id string, snapshot_date date")
     assert churn_model.train(rows.limit(0)) is None
     assert churn_model.score(rows, None).first().churn_probability == 0.5
+
+
+def test_scoring_loads_the_landing_once(spark, tiny, monkeypatch):
+    staged, stage = [], refresh.stage_landing
+    monkeypatch.setattr(refresh, "stage_landing", lambda *args, **only: staged.append(1) or stage(*args, **only))
+    assert jobs.churn_scores(spark, tiny).count() > 0
+    assert len(staged) == 1
