@@ -3,7 +3,7 @@ up for the test."""
 
 from __future__ import annotations
 
-from churnlake.sources.feeds import read_feed_csv
+from churnlake.sources.feeds import csv_records, read_csv_landing, read_feed_csv
 
 ORDERS_CSV = (
     "provider_id,order_id,order_date,order_type\n"
@@ -31,3 +31,19 @@ def test_csv_reader_binds_by_position_and_flags_field_count(spark, tmp_path):
     assert rows["P_3"]["corrupt_record"] is not None
     assert rows["P_4"]["corrupt_record"] is None and rows["P_4"]["order_type"] is None
     assert rows["P_5"]["order_type"] == 'a "q" b'
+
+
+def test_records_end_outside_of_quotes_only():
+    lines = ['a,b\n', '\n', '1,"x\n', '\n', '""y"" z",2\r\n', 'un"quoted,3\n', '"",""\n', '"never closed\n', "end"]
+    assert list(csv_records(lines)) == ["a,b", '1,"x\n\n""y"" z",2', 'un"quoted,3', '"",""', '"never closed\nend']
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    names = [f"orders_{k}.csv" for k in range(40)]
+    for name in names:
+        (tmp_path / name).write_text(ORDERS_CSV)
+    feed = read_csv_landing(spark, str(tmp_path), spark.createDataFrame([(n,) for n in names], "object_name string")).order_feed
+    assert len(feed.inputFiles()) <= spark.sparkContext.defaultParallelism
+    columns = ["provider_id", "order_id", "order_date", "order_type", "object_name", "corrupt_record"]
+    expected = read_feed_csv(spark, str(tmp_path), "orders", str(tmp_path))
+    assert sorted(feed.select(columns).collect(), key=str) == sorted(expected.select(columns).collect(), key=str)
