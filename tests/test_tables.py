@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake import schemas
+from churnlake.operators import snapshots
 from churnlake.plans import refresh, tables
 from churnlake.plans.tables import Commit, Layout, read_stored
+from churnlake.session import stored
 from churnlake.sources.feeds import CsvLanding, load_landing
 from churnlake.streaming import ingest as stream
 
@@ -143,3 +145,23 @@ def test_a_replayed_batch_adds_nothing(spark, tiny, tmp_path):
     assert counts[0] == counts[1] == counts[2] and min(counts[0]) > 0
     rejected = read_stored(spark, layout, "feed_rejections").agg(F.sum("rows")).first()[0]
     assert counts[0][2] == rejected
+
+
+def test_rows_stored_by_a_column_are_read_one_value_at_a_time(spark):
+    rows = stored(spark.range(12).selectExpr("id", "id % 3 AS part"), "parts", "part")
+    one = rows.where("part = 1")
+    assert "PartitionFilters: [isnotnull(part" in one._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in one.collect()) == [1, 4, 7, 10]
+
+
+def test_payment_windows_shuffle_payments_once(spark):
+    payments = spark.createDataFrame(
+        [("P", dt.date(2025, 9, 1), 2, 1), ("P", dt.date(2025, 9, 1), 3, None), ("P", dt.date(2025, 1, 1), 9, 9)],
+        "provider_id string, payment_date date, total_amount int, profit_amount int").selectExpr(
+        "provider_id", "payment_date", "CAST(total_amount AS DECIMAL(18,2)) total_amount",
+        "CAST(profit_amount AS DECIMAL(18,2)) profit_amount")
+    dates = snapshots.snapshot_list(spark, dt.date(2025, 9, 30)).select("snapshot_date")
+    sums = snapshots.payment_window_sums(payments, dates)
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(provider_id") == 1
+    row = sums.first()
+    assert (row.total_revenue, row.avg_profit, row.num_payments) == (5, 1, 2)
