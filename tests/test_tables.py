@@ -77,6 +77,16 @@ def test_a_small_merge_reads_few_stored_keys(spark, tmp_path):
     assert files(keys.where(F.col("bucket").isin(touched))) <= 4 < 60 < files(keys)
 
 
+def test_keys_are_stored_from_the_second_load_on(spark, tmp_path):
+    layout, stored_keys = Layout(str(tmp_path)), []
+    for batch in (["a", "b"], ["b", "c"], ["a", "c", "d"]):
+        with Commit(spark, layout) as commit:
+            tables.insert_new(commit, payments(spark, batch), "fact_payments", "payment_id", "payment_keys")
+        stored_keys.append(sorted(r.payment_id for r in read_stored(spark, layout, "payment_keys").collect()))
+    assert stored_keys == [[], ["a", "b", "c"], ["a", "b", "c", "d"]]
+    assert sorted(r.payment_id for r in read_stored(spark, layout, "fact_payments").collect()) == ["a", "b", "c", "d"]
+
+
 def test_compaction_keeps_rows_and_leaves_few_files(spark, tmp_path):
     layout, months = Layout(str(tmp_path)), [dt.date(2025, m, 5) for m in (1, 2)]
     for k in range(12):
