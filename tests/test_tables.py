@@ -175,3 +175,20 @@ def test_payment_windows_shuffle_payments_once(spark):
     assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(provider_id") == 1
     row = sums.first()
     assert (row.total_revenue, row.avg_profit, row.num_payments) == (5, 1, 2)
+
+
+def test_served_features_have_a_row_for_each_date_only_after_all_shuffles(spark):
+    day = dt.date
+    dim = spark.createDataFrame([("P", NOON), ("Q", dt.datetime(2025, 1, 9))], schemas.DIM_PROVIDERS)
+    paid = [("P", day(2025, 1, 3), day(2025, 1, 3), Decimal(5), Decimal(1), 1, 1),
+            ("P", day(2025, 1, 2), day(2025, 1, 5), Decimal(7), None, 0, 2)]
+    ordered = [("P", day(2024, 1, 1), day(2024, 1, 1), "a", 1, NOON, "O1", 3),
+               ("P", day(2025, 1, 1), day(2025, 1, 5), None, 2, NOON, "O2", 6)]
+    rows = snapshots.served_rows(dim, spark.createDataFrame(paid, schemas.PAYMENT_DAYS),
+                                 spark.createDataFrame(ordered, schemas.ORDER_DAYS), [day(2025, 1, 4), day(2025, 1, 5)])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "snapshot_date" in line]
+    found = {(r.provider_id, r.snapshot_date.day): (
+        r.last_order_date, r.total_revenue_last_90d, r.avg_profit_last_90d, r.num_payments_last_90d,
+        r.total_orders_last_180d, r.distinct_order_types_last_180d) for r in rows.collect()}
+    assert found == {("P", 4): (day(2024, 1, 1), 5, 1, 1, 0, 0), ("P", 5): (day(2025, 1, 1), 12, 1, 3, 2, 0)}
